@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapline.operators import analytics, approx, cleaning, dimensions, enrichment, facts, reports
 from tapline.plans.model import FLAT_TABLE, SalesModel
+from tapline.plans import staging
 from tapline.plans.refined import build_refined_model
+from tapline.sources import landing as landing_source
+from tapline.sources import workbook
 
 
 def _model(spark: SparkSession, folder: str) -> SalesModel:
@@ -245,3 +248,36 @@ def run_approx_active_customers_by_brand_month(spark: SparkSession, folder: str)
 
 def run_approx_customer_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_customer_amount_quantiles(_model(spark, folder).typed_sales())
+
+
+# -- landing folder and staging ----------------------------------------------
+
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return _model(spark, folder).inputs.landing
+
+
+def run_landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_source.landing_manifest(_landing(spark, folder))
+
+
+def run_xlsx_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    model = _model(spark, folder)
+    decoded = staging.decode_and_store(model.inputs.landing, model.store)
+    model.store.overwrite(workbook.unreadable_files(decoded), staging.QUARANTINE_TABLE)
+    return workbook.staged_rows(decoded)
+
+
+def run_goals_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_source.goals_csv_rows(_landing(spark, folder))
+
+
+def run_landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    model = _model(spark, folder)
+    decoded = staging.decode_and_store(model.inputs.landing, model.store)
+    return landing_source.landing_quarantine(model.inputs.landing, decoded)
+
+
+def run_stage_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    model = _model(spark, folder)
+    return staging.stage_inputs(model.inputs.landing, model.store)
