@@ -75,27 +75,33 @@ def postal_enrichment(sales: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def flat_sales(typed: DataFrame, goal_members: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Attach the brand-year goal and the resolved city and state to typed sales.
-
-    ``goal_members`` holds one row per (brand_desc, year) with its goal and
-    ``lookup`` one row per postal key, so neither join drops or multiplies a
-    sale.  Both sides are broadcast only when their counted size allows it;
-    the postal lookup grows with the data, and beyond the limit the join
-    shuffles, with adaptive execution splitting hot keys such as the
-    distributor's postal code.
+def attach_places(typed: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add the resolved city and state of each row's postal key.
+
+    ``lookup`` holds one row per postal key, so no sale is dropped or
+    multiplied.  It grows with the data, so it is broadcast only when its
+    counted size allows; beyond that the join shuffles and adaptive execution
+    splits hot keys such as the distributor's postal code.
+    """
+    places = lookup.select("postal_key", "city", "state")
+    return join_small(typed, places, "postal_key", "left")
+
+
+def attach_goals(sales: DataFrame, goal_members: DataFrame) -> DataFrame:
+    """Add the goal of each row's brand name (exact) and sale year, NULL when none.
+
+    ``goal_members`` holds one row per (brand_desc, year) -- the goals file,
+    which does not grow with the sales -- so the join never multiplies a sale.
     """
     goals = goal_members.select(
         F.col("brand_desc").alias("_goal_brand"),
         F.col("year").alias("_goal_year"),
         F.col("goal"),
     )
-    with_goal = join_small(
-        typed,
-        goals,
-        (F.col("brand_desc") == F.col("_goal_brand")) & (F.col("year") == F.col("_goal_year")),
-        "left",
-    )
-    places = lookup.select("postal_key", "city", "state")
-    with_place = join_small(with_goal, places, "postal_key", "left")
-    return with_place.select(*FLAT_COLUMNS)
+    on = (F.col("brand_desc") == F.col("_goal_brand")) & (F.col("year") == F.col("_goal_year"))
+    return join_small(sales, goals, on, "left").drop("_goal_brand", "_goal_year")
+
+
+def flat_sales(typed: DataFrame, goal_members: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The flat sales table: typed sales with the brand-year goal, city and state."""
+    return attach_goals(attach_places(typed, lookup), goal_members).select(*FLAT_COLUMNS)

@@ -118,7 +118,7 @@ def run_goal_allocation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_customer_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.customer_monthly_summary(_model(spark, folder).flat)
+    return analytics.customer_monthly_summary(_model(spark, folder).typed_sales())
 
 
 def run_refined_model_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +130,7 @@ def run_refined_model_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     model = _model(spark, folder)
-    return reports.sales_reconciliation(model.flat, model.calendar_start, model.calendar_end)
+    return reports.sales_reconciliation(model.typed_sales(), model.calendar_start, model.calendar_end)
 
 
 def run_referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:

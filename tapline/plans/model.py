@@ -80,8 +80,13 @@ class SalesModel:
 
     # -- flat sales --------------------------------------------------------
     def typed_sales(self) -> DataFrame:
+        """Sales with parsed day, packaging, year and postal key; needs no goals."""
         return cleaning.typed_sales(self.inputs.sales)
 
+    def located_sales(self) -> DataFrame:
+        """Typed sales with city and state; needs no goals."""
+        return enrichment.attach_places(self.typed_sales(), self.lookup)
+
     @cached_property
     def flat(self) -> DataFrame:
         """The flat sales table, as a plan over the inputs and the stored lookup."""
@@ -95,7 +100,7 @@ class SalesModel:
         return dimensions.dim_customer(self.inputs.sales)
 
     def dim_address(self) -> DataFrame:
-        return dimensions.dim_address(self.flat)
+        return dimensions.dim_address(self.located_sales())
 
     def dim_material(self) -> DataFrame:
         return dimensions.dim_material(self.inputs.sales)
@@ -110,10 +115,10 @@ class SalesModel:
         return facts.fact_sales(self.flat, self.calendar_start, self.calendar_end)
 
     def fact_sales_rejects(self) -> DataFrame:
-        return facts.fact_sales_rejects(self.flat, self.calendar_start, self.calendar_end)
+        return facts.fact_sales_rejects(self.typed_sales(), self.calendar_start, self.calendar_end)
 
     def customer_trailing_metrics(self) -> DataFrame:
-        return analytics.customer_trailing_metrics(self.flat)
+        return analytics.customer_trailing_metrics(self.typed_sales())
 
     def goal_allocation(self) -> DataFrame:
         return analytics.goal_allocation(self.fact_exact(), self.goal_members)
