@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapline.functions.numbers import MONEY, exact_ratio, round_half_up
 from tapline.operators.dimensions import UNKNOWN_GOAL_KEY
-from tapline.operators.joins import join_small
+from tapline.operators.joins import join_measured, join_small
 
 TRAILING_MONTHS = (3, 6)
 
@@ -101,7 +101,7 @@ def active_customers_by_year(fact: DataFrame) -> DataFrame:
     )
 
 
-def goal_allocation(fact_exact: DataFrame, goals: DataFrame) -> DataFrame:
+def goal_allocation(fact_exact: DataFrame, goals: DataFrame, goal_rows: int | None = None) -> DataFrame:
     """Split each brand-year goal across customers by their share of its sales.
 
     ``fact_exact`` is the fact with decimal amounts; ``goals`` holds one row per
@@ -114,8 +114,9 @@ def goal_allocation(fact_exact: DataFrame, goals: DataFrame) -> DataFrame:
         "sk_customer", "sk_brand", F.year("date").alias("year"), "sk_goal"
     ).agg(F.sum("amount").alias("customer_amount"))
     per_brand = per_customer.groupBy("sk_brand", "year").agg(F.sum("customer_amount").alias("brand_amount"))
-    joined = join_small(per_customer, per_brand, ["sk_brand", "year"], "inner")
-    joined = join_small(joined, goals.select("sk_goal", "goal", "goal_exact"), "sk_goal", "inner")
+    joined = join_measured(per_customer, per_brand, ["sk_brand", "year"], "inner")
+    goal_values = goals.select("sk_goal", "goal", "goal_exact")
+    joined = join_small(joined, goal_values, "sk_goal", "inner", known_rows=goal_rows)
     share = F.round(exact_ratio(F.col("customer_amount"), F.col("brand_amount")), 6)
     # Both factors fit 18 digits with 6 places, so the product is exact.
     allocated = F.round(share.cast("decimal(18,6)") * F.col("goal_exact").cast("decimal(18,6)"), 2)

@@ -111,18 +111,22 @@ def typed_goals(goals: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def assert_no_goal_conflicts(goals: DataFrame) -> None:
-    """Raise when one brand and year carry two different goals."""
-    conflicts = (
-        typed_goals(goals)
-        .groupBy("brand_desc", "year")
-        .agg(F.count(F.lit(1)).alias("goals"))
-        .filter(F.col("goals") > 1)
-    )
-    found = conflicts.limit(5).collect()
-    if found:
-        names = ", ".join(f"{r.brand_desc!r} {r.year}" for r in found)
+def assert_no_goal_conflicts(goals: DataFrame) -> int:
+    """Raise when one brand and year carry two different goals.
+
+    Returns the number of goal members, so callers can size joins against
+    the goals without another pass.
+    """
+    per_key = typed_goals(goals).groupBy("brand_desc", "year").agg(F.count(F.lit(1)).alias("goals"))
+    summary = per_key.agg(
+        F.count(F.lit(1)).alias("members"),
+        F.max("goals").alias("most"),
+        F.slice(F.collect_list(F.when(F.col("goals") > 1, F.struct("brand_desc", "year"))), 1, 5).alias("examples"),
+    ).first()
+    if summary.most is not None and summary.most > 1:
+        names = ", ".join(f"{r.brand_desc!r} {r.year}" for r in summary.examples)
         raise GoalConflictError(f"brand goals conflict for: {names}")
+    return summary.members
 
 
 def first_true(*conditions: tuple[Column, str]) -> Column:

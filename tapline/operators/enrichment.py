@@ -87,7 +87,7 @@ def attach_places(typed: DataFrame, lookup: DataFrame) -> DataFrame:
     return join_small(typed, places, "postal_key", "left")
 
 
-def attach_goals(sales: DataFrame, goal_members: DataFrame) -> DataFrame:
+def attach_goals(sales: DataFrame, goal_members: DataFrame, goal_rows: int | None = None) -> DataFrame:
     """Add the goal of each row's brand name (exact) and sale year, NULL when none.
 
     ``goal_members`` holds one row per (brand_desc, year) -- the goals file,
@@ -99,9 +99,11 @@ def attach_goals(sales: DataFrame, goal_members: DataFrame) -> DataFrame:
         F.col("goal"),
     )
     on = (F.col("brand_desc") == F.col("_goal_brand")) & (F.col("year") == F.col("_goal_year"))
-    return join_small(sales, goals, on, "left").drop("_goal_brand", "_goal_year")
+    return join_small(sales, goals, on, "left", known_rows=goal_rows).drop("_goal_brand", "_goal_year")
 
 
-def flat_sales(typed: DataFrame, goal_members: DataFrame, lookup: DataFrame) -> DataFrame:
+def flat_sales(
+    typed: DataFrame, goal_members: DataFrame, lookup: DataFrame, goal_rows: int | None = None
+) -> DataFrame:
     """The flat sales table: typed sales with the brand-year goal, city and state."""
-    return attach_goals(attach_places(typed, lookup), goal_members).select(*FLAT_COLUMNS)
+    return attach_goals(attach_places(typed, lookup), goal_members, goal_rows).select(*FLAT_COLUMNS)

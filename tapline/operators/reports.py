@@ -17,7 +17,7 @@ from tapline.operators.cleaning import dedupe_sales_rows as _dedupe
 from tapline.operators.dimensions import UNKNOWN, UNKNOWN_GOAL_KEY
 from tapline.operators.enrichment import latest_responses
 from tapline.operators.facts import reject_reason
-from tapline.operators.joins import join_small
+from tapline.operators.joins import join_measured
 
 sales_rows_dedupe = _dedupe
 
@@ -351,7 +351,7 @@ def goal_allocation_by_state(
 ) -> DataFrame:
     """Customer goal allocations rolled up to state, brand and year."""
     located = _with_state(allocation, dim_customer, dim_address)
-    branded = join_small(located, dim_brand.select("sk_brand", "brand_id", "brand_desc"), "sk_brand", "inner")
+    branded = join_measured(located, dim_brand.select("sk_brand", "brand_id", "brand_desc"), "sk_brand", "inner")
     return branded.groupBy("state", "brand_id", "brand_desc", "year").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum(F.col("customer_amount").cast("decimal(20,2)")).cast("double").alias("customer_amount"),
@@ -364,7 +364,7 @@ def monthly_brand_sales(
 ) -> DataFrame:
     """Sales, B2B sales and distinct customers per brand member and month."""
     channel = dim_material.select("sk_material", F.coalesce(F.col("b2b_status"), F.lit(False)).alias("_b2b"))
-    with_channel = join_small(fact_exact, channel, "sk_material", "inner")
+    with_channel = join_measured(fact_exact, channel, "sk_material", "inner")
     per_customer = with_channel.groupBy(
         "sk_brand", F.date_format("date", "yyyy-MM").alias("year_month"), "sk_customer"
     ).agg(
@@ -373,7 +373,7 @@ def monthly_brand_sales(
     )
     customers = dim_customer.select("sk_customer", "customer_id")
     named = per_customer.join(customers, "sk_customer", "inner")
-    branded = join_small(named, dim_brand.select("sk_brand", "brand_id", "brand_desc"), "sk_brand", "inner")
+    branded = join_measured(named, dim_brand.select("sk_brand", "brand_id", "brand_desc"), "sk_brand", "inner")
     return branded.groupBy("brand_id", "brand_desc", "year_month").agg(
         F.sum("amount").cast("double").alias("amount"),
         F.sum("b2b_amount").cast("double").alias("b2b_amount"),
@@ -385,7 +385,7 @@ def weekday_weekend_sales(fact_exact: DataFrame, calendar: DataFrame) -> DataFra
     """Sales on weekends against weekdays per year, through the calendar."""
     days = calendar.select("date", "year", "weekend")
     per_day = fact_exact.groupBy("date").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("fact_rows"))
-    joined = join_small(per_day, days, "date", "inner")
+    joined = join_measured(per_day, days, "date", "inner")
     return joined.groupBy("year", "weekend").agg(
         F.sum("amount").cast("double").alias("amount"),
         F.count(F.lit(1)).alias("sale_days"),
@@ -398,7 +398,7 @@ def material_type_sales_by_year(fact_exact: DataFrame, dim_material: DataFrame)
     per_material = fact_exact.groupBy("sk_material", F.year("date").alias("year")).agg(
         F.sum("amount").alias("amount")
     )
-    typed = join_small(per_material, dim_material.select("sk_material", "material_type"), "sk_material", "inner")
+    typed = join_measured(per_material, dim_material.select("sk_material", "material_type"), "sk_material", "inner")
     per_type = typed.groupBy("material_type", "year").agg(F.sum("amount").alias("amount"))
     year_total = F.sum("amount").over(Window.partitionBy("year"))
     return per_type.select(

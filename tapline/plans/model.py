@@ -61,14 +61,19 @@ class SalesModel:
         return cls(spark, Inputs.from_folder(spark, folder), TableStore.for_session(spark, name), **kwargs)
 
     # -- goals -----------------------------------------------------------
+    @cached_property
+    def goal_rows(self) -> int:
+        """Number of goal members; raises if the goals conflict."""
+        return cleaning.assert_no_goal_conflicts(self.inputs.goals)
+
     @cached_property
     def goal_members(self) -> DataFrame:
         """Known goal members; raises first if the goals conflict."""
-        cleaning.assert_no_goal_conflicts(self.inputs.goals)
+        self.goal_rows
         return dimensions.goal_members(self.inputs.goals)
 
     def dim_goal(self) -> DataFrame:
-        cleaning.assert_no_goal_conflicts(self.inputs.goals)
+        self.goal_rows
         return dimensions.dim_goal(self.inputs.goals)
 
     # -- postal lookup ---------------------------------------------------
@@ -90,7 +95,7 @@ class SalesModel:
     @cached_property
     def flat(self) -> DataFrame:
         """The flat sales table, as a plan over the inputs and the stored lookup."""
-        return enrichment.flat_sales(self.typed_sales(), self.goal_members, self.lookup)
+        return enrichment.flat_sales(self.typed_sales(), self.goal_members, self.lookup, self.goal_rows)
 
     # -- dimensions and facts -------------------------------------------
     def dim_calendar(self) -> DataFrame:
@@ -121,7 +126,7 @@ class SalesModel:
         return analytics.customer_trailing_metrics(self.typed_sales())
 
     def goal_allocation(self) -> DataFrame:
-        return analytics.goal_allocation(self.fact_exact(), self.goal_members)
+        return analytics.goal_allocation(self.fact_exact(), self.goal_members, self.goal_rows)
 
     # -- writes ----------------------------------------------------------
     def write(self, df: DataFrame, table: str) -> DataFrame:

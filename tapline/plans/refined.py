@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapline.operators import analytics, cleaning, dimensions, facts
+from tapline.operators import analytics, dimensions, facts
 from tapline.plans.model import FLAT_TABLE, SalesModel
 
 REFINED_TABLES = [
@@ -33,7 +33,7 @@ REFINED_TABLES = [
 
 def build_refined_model(model: SalesModel) -> DataFrame:
     """Write the eleven refined tables and return (table_name, rows) for each."""
-    cleaning.assert_no_goal_conflicts(model.inputs.goals)
+    model.goal_rows  # raises on conflicting goals before anything is written
     spark = model.spark
     counts: list[tuple[str, int]] = []
 
@@ -59,6 +59,6 @@ def build_refined_model(model: SalesModel) -> DataFrame:
     keep("ref.fact_sales_agg", model.write(analytics.customer_trailing_metrics(flat), "ref.fact_sales_agg"))
     keep(
         "ref.fact_sales_goal",
-        model.write(analytics.goal_allocation(fact_exact, model.goal_members), "ref.fact_sales_goal"),
+        model.write(analytics.goal_allocation(fact_exact, model.goal_members, model.goal_rows), "ref.fact_sales_goal"),
     )
     return spark.createDataFrame(counts, "table_name string, rows bigint")
