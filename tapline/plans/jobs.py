@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapline.operators import analytics, approx, cleaning, dimensions, enrichment, facts, reports
 from tapline.plans.model import FLAT_TABLE, SalesModel
-from tapline.plans import staging
+from tapline.plans import incremental, staging
 from tapline.plans.refined import build_refined_model
 from tapline.sources import landing as landing_source
 from tapline.sources import workbook
@@ -281,3 +281,20 @@ def run_landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def run_stage_inputs(spark: SparkSession, folder: str) -> DataFrame:
     model = _model(spark, folder)
     return staging.stage_inputs(model.inputs.landing, model.store)
+
+
+# -- incremental loads -------------------------------------------------------
+
+
+def run_fact_sales_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.load_fact_in_two_batches(_model(spark, folder))
+
+
+def run_postal_lookup_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    model = _model(spark, folder)
+    return incremental.load_cache_in_two_batches(model.store, model.inputs.responses)
+
+
+def run_incremental_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    model = _model(spark, folder)
+    return incremental.stage_in_two_runs(model.store, model.inputs.landing)

@@ -9,6 +9,7 @@ stages start from stored rows.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,13 @@ FACT_TABLE_DDL = {
 }
 
 
+def namespace_for(folder: str) -> str:
+    """Store namespace of an input folder: its name plus a digest of its full path."""
+    clean = folder.rstrip("/")
+    digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:8]
+    return f"{clean.rsplit('/', 1)[-1] or 'model'}-{digest}"
+
+
 class SalesModel:
     """The model's tables for one set of inputs, computed lazily."""
 
@@ -57,8 +65,7 @@ class SalesModel:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> "SalesModel":
         """A model over ``<folder>/<table>.parquet`` inputs, stored in the session warehouse."""
-        name = folder.rstrip("/").rsplit("/", 1)[-1] or "model"
-        return cls(spark, Inputs.from_folder(spark, folder), TableStore.for_session(spark, name), **kwargs)
+        return cls(spark, Inputs.from_folder(spark, folder), TableStore.for_session(spark, namespace_for(folder)), **kwargs)
 
     # -- goals -----------------------------------------------------------
     @cached_property
