@@ -78,7 +78,12 @@ def customer_trailing_metrics(flat: DataFrame, windows: tuple[int, ...] = TRAILI
     values, months without sales skipped, rounded half away from zero.  The
     window over customers sees at most one row per month of a customer.
     """
-    months = _month_values(customer_months(flat))
+    return trailing_metrics_from_months(customer_months(flat), windows)
+
+
+def trailing_metrics_from_months(months: DataFrame, windows: tuple[int, ...] = TRAILING_MONTHS) -> DataFrame:
+    """Trailing metrics from per customer-month sums (see ``customer_months``)."""
+    months = _month_values(months)
     per_customer = Window.partitionBy("customer_id")
     with_last = months.withColumn("last_purchase", F.max("last_day").over(per_customer))
     lag = _month_index(F.col("last_purchase")) - _month_index(F.col("month"))

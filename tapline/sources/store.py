@@ -31,9 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    fallback = _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    spark.sparkContext.setCheckpointDir(_join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 class TableStore:
