@@ -120,11 +120,19 @@ class SalesModel:
     def dim_brand(self) -> DataFrame:
         return dimensions.dim_brand(self.inputs.sales)
 
+    def fact_input(self) -> DataFrame:
+        """Typed sales with their goal: all the fact needs from the flat table.
+
+        The postal lookup holds one row per key, so leaving its join out
+        changes no fact row; it saves the lookup and a join per fact build.
+        """
+        return enrichment.attach_goals(self.typed_sales(), self.goal_members, self.goal_rows)
+
     def fact_exact(self) -> DataFrame:
-        return facts.fact_sales_exact(self.flat, self.calendar_start, self.calendar_end)
+        return facts.fact_sales_exact(self.fact_input(), self.calendar_start, self.calendar_end)
 
     def fact_sales(self) -> DataFrame:
-        return facts.fact_sales(self.flat, self.calendar_start, self.calendar_end)
+        return facts.fact_sales(self.fact_input(), self.calendar_start, self.calendar_end)
 
     def fact_sales_rejects(self) -> DataFrame:
         return facts.fact_sales_rejects(self.typed_sales(), self.calendar_start, self.calendar_end)

@@ -85,6 +85,20 @@ class TableStore:
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
+    def insert_by_name(self, df: DataFrame, name: str) -> None:
+        """Append ``df`` to an existing table, matching columns by name.
+
+        Columns are cast to the table's declared types; a column the table
+        lacks, or a table column ``df`` lacks, is an error.
+        """
+        target = self.read(name).schema
+        missing = [f.name for f in target.fields if f.name not in df.columns]
+        extra = [c for c in df.columns if c not in target.fieldNames()]
+        if missing or extra:
+            raise ValueError(f"columns differ from {name}: missing {missing}, extra {extra}")
+        typed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in target.fields])
+        self.append(typed, name)
+
     def create_if_absent(self, name: str, ddl: str) -> None:
         """Create an empty table with declared column types when it is missing."""
         if not self.exists(name):

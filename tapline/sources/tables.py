@@ -44,17 +44,19 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Give a scan at least as many partitions as the cluster has task slots.
 
     A large input arrives in many files and row groups and is returned as it
     is; a small file written as one row group would otherwise be parsed and
-    hashed by a single task, so it is spread round-robin first.
+    hashed by a single task, so it is hash-partitioned on ``keys`` first
+    (deterministic on retry, and cheaper than a round-robin spread, which
+    sorts its input to stay deterministic).
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    return df.repartition(slots)
+    return df.repartition(slots, *keys)
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ class Inputs:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Inputs":
         """Inputs stored as ``<folder>/<table>.parquet``."""
         return cls(
-            sales=spread(read_parquet_table(spark, folder, "sales_rows")),
+            sales=spread(read_parquet_table(spark, folder, "sales_rows"), ["source_file", "row_num"]),
             goals=read_parquet_table(spark, folder, "brand_goals"),
             responses=read_parquet_table(spark, folder, "postal_responses"),
             landing=read_parquet_table(spark, folder, "landing_files"),
