@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup side may hold and still be broadcast to every task.  Beyond it
-# the join shuffles both sides and adaptive execution splits skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Rows a lookup side may hold and still be broadcast to every executor (a few
+# tens of megabytes for the postal lookup).  Beyond it the join shuffles both
+# sides and adaptive execution splits skewed keys.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def join_small(

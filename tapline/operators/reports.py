@@ -369,14 +369,14 @@ def monthly_brand_sales(
         "sk_brand", F.date_format("date", "yyyy-MM").alias("year_month"), "sk_customer"
     ).agg(
         F.sum("amount").alias("amount"),
-        F.sum(F.when(F.col("_b2b"), F.col("amount")).otherwise(F.lit(0))).alias("b2b_amount"),
+        F.sum(F.when(F.col("_b2b"), F.col("amount"))).alias("b2b_amount"),
     )
     customers = dim_customer.select("sk_customer", "customer_id")
     named = per_customer.join(customers, "sk_customer", "inner")
     branded = join_measured(named, dim_brand.select("sk_brand", "brand_id", "brand_desc"), "sk_brand", "inner")
     return branded.groupBy("brand_id", "brand_desc", "year_month").agg(
         F.sum("amount").cast("double").alias("amount"),
-        F.sum("b2b_amount").cast("double").alias("b2b_amount"),
+        F.coalesce(F.sum("b2b_amount"), F.lit(0)).cast("double").alias("b2b_amount"),
         F.count_distinct("customer_id").alias("customers"),
     )
 
@@ -451,3 +451,35 @@ def referential_integrity_report(
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def brand_goal_progress_by_month(fact_exact: DataFrame, goals: DataFrame) -> DataFrame:
+    """Per goal member and month of its year: sales, running total and share of the goal.
+
+    Months without sales are listed with 0 so the running total reads as a
+    curve.  The running total is a window over one goal member's twelve
+    months.
+    """
+    months = goals.select(
+        "sk_goal", "brand_desc", "year", "goal", "goal_exact",
+        F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"),
+    )
+    sold = (
+        fact_exact.filter(F.col("sk_goal") != UNKNOWN_GOAL_KEY)
+        .groupBy("sk_goal", F.month("date").alias("month"))
+        .agg(F.sum("amount").alias("month_amount"))
+    )
+    joined = months.join(sold, ["sk_goal", "month"], "left")
+    amount = F.coalesce(F.col("month_amount"), F.lit(0).cast(MONEY))
+    running = F.sum(amount).over(
+        Window.partitionBy("sk_goal").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return joined.select(
+        "brand_desc",
+        "year",
+        "month",
+        amount.cast("double").alias("amount"),
+        running.cast("double").alias("cumulative_amount"),
+        F.col("goal").cast("double").alias("goal"),
+        round_half_up(exact_ratio(running, F.col("goal_exact")), 4).alias("cumulative_attainment"),
+    )

@@ -1,8 +1 @@
-SELECT DISTINCT zip_code, city, state,
-    CAST(('0x' || substr(md5(concat_ws('|',
-        length(zip_code) || ':' || zip_code, length(city) || ':' || city, length(state) || ':' || state)), 1, 15)) AS BIGINT)
-        AS sk_address
-FROM (
-    SELECT coalesce(postal_key, 'N/A') AS zip_code, coalesce(city, 'N/A') AS city, coalesce(state, 'N/A') AS state
-    FROM flat
-)
+SELECT zip_code, city, state, sk_address FROM dim_address_m

@@ -1,6 +1 @@
-SELECT DISTINCT brand_id, coalesce(brand_desc, 'N/A') AS brand_desc,
-    CAST(('0x' || substr(md5(concat_ws('|',
-        length(CAST(brand_id AS VARCHAR)) || ':' || CAST(brand_id AS VARCHAR),
-        length(coalesce(brand_desc, 'N/A')) || ':' || coalesce(brand_desc, 'N/A'))), 1, 15)) AS BIGINT) AS sk_brand
-FROM sales_rows
-WHERE brand_id IS NOT NULL
+SELECT brand_id, brand_desc, sk_brand FROM dim_brand_m

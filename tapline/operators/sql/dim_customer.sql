@@ -1,10 +1 @@
-SELECT DISTINCT customer_id, postal_key AS zip_code, sk_customer
-FROM (
-    SELECT customer_id, postal_key,
-        CAST(('0x' || substr(md5(concat_ws('|',
-            length(CAST(customer_id AS VARCHAR)) || ':' || CAST(customer_id AS VARCHAR),
-            CASE WHEN postal_key IS NULL THEN '~' ELSE length(postal_key) || ':' || postal_key END)), 1, 15)) AS BIGINT)
-            AS sk_customer
-    FROM typed_sales
-    WHERE customer_id IS NOT NULL
-)
+SELECT customer_id, zip_code, sk_customer FROM dim_customer_m

@@ -1,11 +1 @@
-SELECT DISTINCT material_id, b2b_status,
-    coalesce(material_packaging, 'N/A') AS material_packaging,
-    coalesce(material_type, 'N/A') AS material_type,
-    CAST(('0x' || substr(md5(concat_ws('|',
-        length(CAST(material_id AS VARCHAR)) || ':' || CAST(material_id AS VARCHAR),
-        CASE WHEN b2b_status IS NULL THEN '~' ELSE length(CAST(b2b_status AS VARCHAR)) || ':' || CAST(b2b_status AS VARCHAR) END,
-        length(coalesce(material_packaging, 'N/A')) || ':' || coalesce(material_packaging, 'N/A'),
-        length(coalesce(material_type, 'N/A')) || ':' || coalesce(material_type, 'N/A'))), 1, 15)) AS BIGINT)
-        AS sk_material
-FROM sales_rows
-WHERE material_id IS NOT NULL
+SELECT material_id, b2b_status, material_packaging, material_type, sk_material FROM dim_material_m

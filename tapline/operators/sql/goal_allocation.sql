@@ -1,24 +1,3 @@
-WITH per_customer AS (
-    SELECT sk_customer, sk_brand, CAST(year(date) AS INTEGER) AS year, sk_goal, sum(amount) AS customer_amount
-    FROM fact
-    WHERE sk_goal <> -1
-    GROUP BY ALL
-),
-per_brand AS (
-    SELECT sk_brand, year, sum(customer_amount) AS brand_amount FROM per_customer GROUP BY ALL
-),
-shared AS (
-    SELECT c.sk_customer, c.sk_brand, c.year, c.customer_amount, b.brand_amount, g.goal, g.goal_exact,
-        CASE WHEN b.brand_amount <> 0
-            THEN round(CAST(CAST(c.customer_amount AS DOUBLE) / CAST(b.brand_amount AS DOUBLE) AS DECIMAL(38,12)), 6) END AS share
-    FROM per_customer c
-    JOIN per_brand b USING (sk_brand, year)
-    JOIN goal_members g ON g.sk_goal = c.sk_goal
-)
-SELECT sk_customer, sk_brand, year,
-    CAST(customer_amount AS DOUBLE) AS customer_amount,
-    CAST(brand_amount AS DOUBLE) AS brand_amount,
-    CAST(share AS DOUBLE) AS share,
-    goal,
-    CAST(round(CAST(share AS DECIMAL(18,6)) * CAST(goal_exact AS DECIMAL(18,6)), 2) AS DOUBLE) AS allocated_goal
-FROM shared
+SELECT sk_customer, sk_brand, year, customer_amount, brand_amount, share, goal,
+    CAST(allocated_exact AS DOUBLE) AS allocated_goal
+FROM allocation_out

@@ -107,3 +107,68 @@ fact AS (
     FROM fact_rows
     GROUP BY ALL
 ),
+-- Dimension members with their hash keys.
+dim_customer_m AS (
+    SELECT DISTINCT customer_id, postal_key AS zip_code,
+        CAST(('0x' || substr(md5(concat_ws('|',
+            length(CAST(customer_id AS VARCHAR)) || ':' || CAST(customer_id AS VARCHAR),
+            CASE WHEN postal_key IS NULL THEN '~' ELSE length(postal_key) || ':' || postal_key END)), 1, 15)) AS BIGINT)
+            AS sk_customer
+    FROM typed_sales
+    WHERE customer_id IS NOT NULL
+),
+dim_brand_m AS (
+    SELECT DISTINCT brand_id, coalesce(brand_desc, 'N/A') AS brand_desc,
+        CAST(('0x' || substr(md5(concat_ws('|',
+            length(CAST(brand_id AS VARCHAR)) || ':' || CAST(brand_id AS VARCHAR),
+            length(coalesce(brand_desc, 'N/A')) || ':' || coalesce(brand_desc, 'N/A'))), 1, 15)) AS BIGINT) AS sk_brand
+    FROM sales_rows
+    WHERE brand_id IS NOT NULL
+),
+dim_material_m AS (
+    SELECT DISTINCT material_id, b2b_status,
+        coalesce(material_packaging, 'N/A') AS material_packaging,
+        coalesce(material_type, 'N/A') AS material_type,
+        CAST(('0x' || substr(md5(concat_ws('|',
+            length(CAST(material_id AS VARCHAR)) || ':' || CAST(material_id AS VARCHAR),
+            CASE WHEN b2b_status IS NULL THEN '~' ELSE length(CAST(b2b_status AS VARCHAR)) || ':' || CAST(b2b_status AS VARCHAR) END,
+            length(coalesce(material_packaging, 'N/A')) || ':' || coalesce(material_packaging, 'N/A'),
+            length(coalesce(material_type, 'N/A')) || ':' || coalesce(material_type, 'N/A'))), 1, 15)) AS BIGINT)
+            AS sk_material
+    FROM sales_rows
+    WHERE material_id IS NOT NULL
+),
+dim_address_m AS (
+    SELECT DISTINCT zip_code, city, state,
+        CAST(('0x' || substr(md5(concat_ws('|',
+            length(zip_code) || ':' || zip_code, length(city) || ':' || city, length(state) || ':' || state)), 1, 15)) AS BIGINT)
+            AS sk_address
+    FROM (
+        SELECT coalesce(postal_key, 'N/A') AS zip_code, coalesce(city, 'N/A') AS city, coalesce(state, 'N/A') AS state
+        FROM flat
+    )
+),
+allocation AS (
+    SELECT c.sk_customer, c.sk_brand, c.year, c.customer_amount, b.brand_amount, g.goal, g.goal_exact,
+        CASE WHEN b.brand_amount <> 0
+            THEN round(CAST(CAST(c.customer_amount AS DOUBLE) / CAST(b.brand_amount AS DOUBLE) AS DECIMAL(38,12)), 6) END
+            AS share
+    FROM (
+        SELECT sk_customer, sk_brand, CAST(year(date) AS INTEGER) AS year, sk_goal, sum(amount) AS customer_amount
+        FROM fact WHERE sk_goal <> -1 GROUP BY ALL
+    ) c
+    JOIN (
+        SELECT sk_brand, CAST(year(date) AS INTEGER) AS year, sum(amount) AS brand_amount
+        FROM fact WHERE sk_goal <> -1 GROUP BY ALL
+    ) b USING (sk_brand, year)
+    JOIN goal_members g ON g.sk_goal = c.sk_goal
+),
+allocation_out AS (
+    SELECT sk_customer, sk_brand, year,
+        CAST(customer_amount AS DOUBLE) AS customer_amount,
+        CAST(brand_amount AS DOUBLE) AS brand_amount,
+        CAST(share AS DOUBLE) AS share,
+        goal,
+        round(CAST(share AS DECIMAL(18,6)) * CAST(goal_exact AS DECIMAL(18,6)), 2) AS allocated_exact
+    FROM allocation
+),

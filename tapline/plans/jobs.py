@@ -185,6 +185,11 @@ def run_goal_attainment(spark: SparkSession, folder: str) -> DataFrame:
     return reports.goal_attainment(model.fact_exact(), model.goal_members)
 
 
+def run_brand_goal_progress_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    model = _model(spark, folder)
+    return reports.brand_goal_progress_by_month(model.fact_exact(), model.goal_members)
+
+
 def run_allocation_rounding_gap(spark: SparkSession, folder: str) -> DataFrame:
     return reports.allocation_rounding_gap(_model(spark, folder).goal_allocation())
 
