@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 from tapline.functions.numbers import MONEY, exact_ratio, round_half_up
 from tapline.functions.postal import normalize_postal_key
 from tapline.functions.times import month_index, utc_date
-from tapline.operators.cleaning import dedupe_sales_rows as _dedupe
 from tapline.operators.dimensions import UNKNOWN, UNKNOWN_GOAL_KEY
 from tapline.operators.enrichment import latest_responses
 from tapline.operators.facts import reject_reason
 from tapline.operators.joins import join_measured
 
-sales_rows_dedupe = _dedupe
-
 
 def _money_sum(column: str = "amount"):
     return F.sum(F.col(column).cast(MONEY))
@@ -50,7 +47,6 @@ def late_sales_by_load_month(typed: DataFrame) -> DataFrame:
     """Per UTC load month: lines, late lines (more than a month old), future lines."""
     load_day = utc_date(F.col("loaded_at"))
     lag = month_index(load_day) - month_index(F.col("sale_date"))
-    late = lag > 1
     rows = typed.filter(F.col("sale_date").isNotNull()).select(
         F.date_format(load_day, "yyyy-MM").alias("load_month"), lag.alias("lag"), "amount"
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapline.operators import analytics, approx, cleaning, dimensions, enrichment, facts, reports
+from tapline.operators import analytics, approx, cleaning, reports
 from tapline.plans.model import FLAT_TABLE, SalesModel
 from tapline.plans import incremental, staging
 from tapline.plans.refined import build_refined_model

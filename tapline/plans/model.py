@@ -13,7 +13,6 @@ import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapline.operators import analytics, cleaning, dimensions, enrichment, facts
 from tapline.sources.store import TableStore

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapline.functions.numbers import MONEY
 from tapline.operators import analytics, dimensions, facts
 from tapline.plans.model import FLAT_TABLE, SalesModel
 
@@ -50,11 +51,10 @@ def build_refined_model(model: SalesModel) -> DataFrame:
     keep("ref.dim_brand", model.write_dimension(dimensions.dim_brand(flat), "ref.dim_brand", "sk_brand"))
     keep("ref.dim_goal", model.write_dimension(model.dim_goal(), "ref.dim_goal", "sk_goal"))
     start, end = model.calendar_start, model.calendar_end
-    fact_exact = facts.fact_sales_exact(flat, start, end)
-    keep(
-        "ref.fact_sales",
-        model.write(fact_exact.withColumn("amount", F.col("amount").cast("double")), "ref.fact_sales"),
-    )
+    fact = keep("ref.fact_sales", model.write(facts.fact_sales(flat, start, end), "ref.fact_sales"))
+    # The stored amounts are exact sums of cents, so they convert back to
+    # decimals exactly; the allocation reads the stored fact, not the flat rows.
+    fact_exact = fact.withColumn("amount", F.col("amount").cast(MONEY))
     keep("ref.fact_sales_rejects", model.write(facts.fact_sales_rejects(flat, start, end), "ref.fact_sales_rejects"))
     keep("ref.fact_sales_agg", model.write(analytics.customer_trailing_metrics(flat), "ref.fact_sales_agg"))
     keep(
