@@ -1,3 +1,3 @@
 SELECT source_file, row_num, customer_id, brand_id, material_id, doc_date, sale_date, amount, reason
-FROM flat_reasoned
+FROM typed_reasoned
 WHERE reason IS NOT NULL

@@ -67,6 +67,18 @@ flat AS (
     LEFT JOIN goal_members g ON g.brand_desc = t.brand_desc AND g.year = year(t.sale_date)
     LEFT JOIN postal_lookup p ON p.postal_key = t.postal_key
 ),
+-- Why a sales row cannot enter the fact (NULL when it can); needs no goals.
+typed_reasoned AS (
+    SELECT *,
+        CASE
+            WHEN customer_id IS NULL THEN 'null_customer'
+            WHEN brand_id IS NULL THEN 'null_brand'
+            WHEN material_id IS NULL THEN 'null_material'
+            WHEN sale_date IS NULL THEN 'bad_date'
+            WHEN sale_date < DATE '2018-01-01' OR sale_date > DATE '2030-12-31' THEN 'outside_calendar'
+        END AS reason
+    FROM typed_sales
+),
 flat_reasoned AS (
     SELECT *,
         CASE

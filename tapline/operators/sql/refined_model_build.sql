@@ -6,6 +6,6 @@ UNION ALL SELECT 'ref.dim_material', count(*) FROM dim_material_m
 UNION ALL SELECT 'ref.dim_brand', count(*) FROM dim_brand_m
 UNION ALL SELECT 'ref.dim_goal', count(*) + 1 FROM goal_members
 UNION ALL SELECT 'ref.fact_sales', count(*) FROM fact
-UNION ALL SELECT 'ref.fact_sales_rejects', count(*) FROM flat_reasoned WHERE reason IS NOT NULL
+UNION ALL SELECT 'ref.fact_sales_rejects', count(*) FROM typed_reasoned WHERE reason IS NOT NULL
 UNION ALL SELECT 'ref.fact_sales_agg', count(DISTINCT customer_id) FROM typed_sales
 UNION ALL SELECT 'ref.fact_sales_goal', count(*) FROM allocation_out

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 ROOT_SETTING = "tapline.warehouse.dir"
@@ -51,12 +52,12 @@ class TableStore:
         return _join(self.root, *name.split("."))
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")) or (
-            fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0
-        )
+        """Whether the table has been written (a readable Parquet folder)."""
+        try:
+            self.read(name).schema
+        except AnalysisException:
+            return False
+        return True
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

@@ -108,3 +108,13 @@ def test_workbook_staging_skips_and_replaces(spark, store):
     assert incremental.stage_new_workbooks(store, relanded) == 1
     rows = sorted((r.source_path, r.customer_id) for r in incremental.staged_workbook_rows(store).collect())
     assert rows == [("/in/one.xlsx", 9), ("/in/two.xlsx", 3)]
+
+
+def test_two_staging_runs_equal_one_decode(spark, data_dir):
+    from tapline.plans import jobs
+
+    folder = f"{data_dir}/sf0.01"
+    staged = sorted(tuple(r) for r in jobs.run_incremental_workbook_ingest(spark, folder).collect())
+    decoded = sorted(tuple(r) for r in jobs.run_xlsx_ingest(spark, folder).collect())
+    assert staged == decoded
+    assert len(staged) > 0
