@@ -479,3 +479,41 @@ def brand_goal_progress_by_month(fact_exact: DataFrame, goals: DataFrame) -> Dat
         F.col("goal").cast("double").alias("goal"),
         round_half_up(exact_ratio(running, F.col("goal_exact")), 4).alias("cumulative_attainment"),
     )
+
+
+# Recency bands, in whole calendar months since the last purchase.
+ACTIVE_WITHIN_MONTHS = 2
+LAPSING_WITHIN_MONTHS = 5
+
+
+def customer_recency(typed: DataFrame, start, end) -> DataFrame:
+    """Per customer: last purchase, months since it and a recency band.
+
+    Months are counted back from the latest sale day in the data (within the
+    calendar), so the report does not depend on the day it runs.  Bands:
+    'active' up to 2 months, 'lapsing' 3 to 5, 'lapsed' 6 or more.  The
+    latest day is one scalar computed first.
+    """
+    dated = typed.filter(
+        F.col("customer_id").isNotNull() & (F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") <= F.lit(end))
+    )
+    latest_day = dated.agg(F.max("sale_date")).first()[0]
+    per_customer = dated.groupBy("customer_id").agg(
+        F.max("sale_date").alias("last_purchase"),
+        F.count(F.lit(1)).alias("lines"),
+        _double_sum().alias("amount"),
+    )
+    months = (month_index(F.lit(latest_day)) - month_index(F.col("last_purchase"))).cast("int")
+    band = (
+        F.when(months <= ACTIVE_WITHIN_MONTHS, F.lit("active"))
+        .when(months <= LAPSING_WITHIN_MONTHS, F.lit("lapsing"))
+        .otherwise(F.lit("lapsed"))
+    )
+    return per_customer.select(
+        "customer_id",
+        "last_purchase",
+        months.alias("months_since"),
+        band.alias("recency"),
+        "lines",
+        "amount",
+    )

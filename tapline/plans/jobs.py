@@ -190,6 +190,11 @@ def run_brand_goal_progress_by_month(spark: SparkSession, folder: str) -> DataFr
     return reports.brand_goal_progress_by_month(model.fact_exact(), model.goal_members)
 
 
+def run_customer_recency(spark: SparkSession, folder: str) -> DataFrame:
+    model = _model(spark, folder)
+    return reports.customer_recency(model.typed_sales(), model.calendar_start, model.calendar_end)
+
+
 def run_allocation_rounding_gap(spark: SparkSession, folder: str) -> DataFrame:
     return reports.allocation_rounding_gap(_model(spark, folder).goal_allocation())
 
