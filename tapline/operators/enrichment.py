@@ -58,15 +58,24 @@ def sales_postal_keys(sales: DataFrame) -> DataFrame:
     return keys.filter(F.col("postal_key").isNotNull()).distinct()
 
 
-def postal_enrichment(sales: DataFrame, responses: DataFrame) -> DataFrame:
-    """City, state and lookup status for every distinct postal key of the sales.
+def resolved_replies(responses: DataFrame) -> DataFrame:
+    """City, state and lookup status of every requested key, from its latest reply.
 
-    Each key is resolved once, from its latest captured reply; keys never
-    requested are 'missing'.  Both sides are one row per key, so the join is a
-    plain shuffle join on the key with no skew.
+    This is the stored lookup the sales are joined to: one row per requested
+    key, each resolved once, so it never multiplies a sale.
     """
     decoded = decode_replies(latest_responses(responses))
-    joined = sales_postal_keys(sales).join(decoded, "postal_key", "left")
+    return decoded.select("postal_key", "city", "state", "lookup_status")
+
+
+def postal_enrichment(sales: DataFrame, resolved: DataFrame) -> DataFrame:
+    """City, state and lookup status for every distinct postal key of the sales.
+
+    ``resolved`` is the stored lookup (``resolved_replies``); keys never
+    requested are 'missing'.  Both sides hold one row per key, so the join is
+    a plain join on the key with no skew.
+    """
+    joined = sales_postal_keys(sales).join(resolved, "postal_key", "left")
     return joined.select(
         "postal_key",
         "city",

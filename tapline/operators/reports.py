@@ -87,13 +87,18 @@ def postal_keys_to_request(sales: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def unresolved_postal_codes(sales: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Sales postal keys without city or state, why, and the sales they affect."""
+    """Sales postal keys without city or state, why, and the sales they affect.
+
+    ``lookup`` holds the requested keys; a key never requested is 'missing'.
+    """
     per_key = _sales_by_key(sales)
     joined = per_key.join(lookup, "postal_key", "left")
     unresolved = F.col("postal_key").isNull() | F.col("city").isNull() | F.col("state").isNull()
     return joined.filter(unresolved).select(
         "postal_key",
-        F.when(F.col("postal_key").isNull(), F.lit("no_key")).otherwise(F.col("lookup_status")).alias("lookup_status"),
+        F.when(F.col("postal_key").isNull(), F.lit("no_key"))
+        .otherwise(F.coalesce(F.col("lookup_status"), F.lit("missing")))
+        .alias("lookup_status"),
         "lines",
         "customers",
         "amount",

@@ -48,7 +48,7 @@ def run_goal_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_postal_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).lookup
+    return _model(spark, folder).postal_enrichment()
 
 
 def run_flat_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,9 +85,12 @@ class SalesModel:
     # -- postal lookup ---------------------------------------------------
     @cached_property
     def lookup(self) -> DataFrame:
-        """The resolved postal keys of the sales, stored before any join uses them."""
-        resolved = enrichment.postal_enrichment(self.inputs.sales, self.inputs.responses)
-        return self.store.overwrite(resolved, LOOKUP_TABLE)
+        """Every requested postal key resolved from its latest reply, stored before any join uses it."""
+        return self.store.overwrite(enrichment.resolved_replies(self.inputs.responses), LOOKUP_TABLE)
+
+    def postal_enrichment(self) -> DataFrame:
+        """The resolved lookup for the postal keys the sales use, 'missing' when never requested."""
+        return enrichment.postal_enrichment(self.inputs.sales, self.lookup)
 
     # -- flat sales --------------------------------------------------------
     def typed_sales(self) -> DataFrame:
