@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline.functions.numbers import MONEY, exact_ratio, round_half_up
+from tapline.functions.times import month_index
 from tapline.operators.dimensions import UNKNOWN_GOAL_KEY
 from tapline.operators.joins import join_measured, join_small
 
 TRAILING_MONTHS = (3, 6)
 
 
-def _month_index(day):
-    return F.year(day) * 12 + F.month(day)
-
-
 def customer_months(flat: DataFrame) -> DataFrame:
     """Per customer and sale month: exact sums, counts and the latest day.
 
@@ -86,7 +83,7 @@ def trailing_metrics_from_months(months: DataFrame, windows: tuple[int, ...] = T
     months = _month_values(months)
     per_customer = Window.partitionBy("customer_id")
     with_last = months.withColumn("last_purchase", F.max("last_day").over(per_customer))
-    lag = _month_index(F.col("last_purchase")) - _month_index(F.col("month"))
+    lag = month_index(F.col("last_purchase")) - month_index(F.col("month"))
     aggregates = [F.max("last_purchase").alias("last_purchase")]
     for n in windows:
         inside = (lag >= 0) & (lag < n)
