@@ -37,11 +37,16 @@ FACT_TABLE_DDL = {
 }
 
 
+# Version of the stored table layout; a new layout starts in a new namespace
+# instead of reading tables (and batch records) written by an older one.
+STORE_LAYOUT = "v1"
+
+
 def namespace_for(folder: str) -> str:
-    """Store namespace of an input folder: its name plus a digest of its full path."""
+    """Store namespace of an input folder: its name, a digest of its path, the layout."""
     clean = folder.rstrip("/")
     digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:8]
-    return f"{clean.rsplit('/', 1)[-1] or 'model'}-{digest}"
+    return f"{clean.rsplit('/', 1)[-1] or 'model'}-{digest}-{STORE_LAYOUT}"
 
 
 class SalesModel:
