@@ -9,6 +9,9 @@ from tapline.functions.postal import normalize_postal_key, reply_field, reply_st
 from tapline.operators.joins import join_small
 from tapline.sources.tables import SALES_COLUMNS
 
+# Column carrying the matched goal member's key from the goal join.
+GOAL_KEY_CARRIED = "_sk_goal"
+
 FLAT_COLUMNS = SALES_COLUMNS + [
     "sale_date",
     "packaging_int",
@@ -99,6 +102,9 @@ def attach_places(typed: DataFrame, lookup: DataFrame) -> DataFrame:
 def attach_goals(sales: DataFrame, goal_members: DataFrame, goal_rows: int | None = None) -> DataFrame:
     """Add the goal of each row's brand name (exact) and sale year, NULL when none.
 
+    The goal member's key rides along as ``_sk_goal`` so the fact need not
+    hash it again; the flat table leaves it out.
+
     ``goal_members`` holds one row per (brand_desc, year) -- the goals file,
     which does not grow with the sales -- so the join never multiplies a sale.
     """
@@ -106,6 +112,7 @@ def attach_goals(sales: DataFrame, goal_members: DataFrame, goal_rows: int | Non
         F.col("brand_desc").alias("_goal_brand"),
         F.col("year").alias("_goal_year"),
         F.col("goal"),
+        F.col("sk_goal").alias(GOAL_KEY_CARRIED),
     )
     on = (F.col("brand_desc") == F.col("_goal_brand")) & (F.col("year") == F.col("_goal_year"))
     return join_small(sales, goals, on, "left", known_rows=goal_rows).drop("_goal_brand", "_goal_year")

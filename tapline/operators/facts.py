@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapline.functions.numbers import MONEY
 from tapline.operators.cleaning import first_true
+from tapline.operators.enrichment import GOAL_KEY_CARRIED
 from tapline.operators.dimensions import (
     CALENDAR_END,
     CALENDAR_START,
@@ -50,18 +51,19 @@ def fact_rows(flat: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = C
     The keys are the dimensions' hash keys computed in place, so no dimension
     is joined: the fact costs one scan and one aggregation whatever the size
     of the customer or material dimensions.  A row has a goal member exactly
-    when the goal join of the flat table found one.
+    when the goal join found one; its key comes with the join when present.
     """
     kept = flat.filter(reject_reason(start, end).isNull())
+    if GOAL_KEY_CARRIED in flat.columns:
+        matched_goal = F.col(GOAL_KEY_CARRIED)
+    else:
+        matched_goal = F.when(F.col("goal").isNotNull(), goal_key(F.col("brand_desc"), F.col("year")))
     return kept.select(
         customer_key().alias("sk_customer"),
         brand_key().alias("sk_brand"),
         F.col("sale_date").alias("date"),
         material_key().alias("sk_material"),
-        F.when(F.col("goal").isNotNull(), goal_key(F.col("brand_desc"), F.col("year")))
-        .otherwise(F.lit(UNKNOWN_GOAL_KEY))
-        .cast("bigint")
-        .alias("sk_goal"),
+        F.coalesce(matched_goal, F.lit(UNKNOWN_GOAL_KEY)).cast("bigint").alias("sk_goal"),
         "amount",
     )
 
