@@ -16,113 +16,170 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import islice
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, functions as F
+import regex
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-#: The split pattern of the rank files; \w less digits and underscore stands for letters in texts without other numerals.
+#: How the vocabularies' texts are cut into pieces; no token reaches over a cut.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: States and pieces that are remembered at a time; both are built again after that.
 STATES, PIECES = 400_000, 400_000
+#: A missing move is built once in so many times, or always in pieces from so many bytes on.
+BUILD_EVERY, SHORT = 8, 64
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
+def parse_ranks(content: bytes) -> dict[bytes, int]:
     """The tokens of a rank file: one base64 token and its rank on each line."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) if token}
+    pairs = (line.split() for line in content.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
 class Transducer:
-    """Encodes byte strings by a rank table."""
+    """Encodes byte strings by a rank table.
+
+    A reading is a node of the token trie with the tokens before it, of which
+    the first has already left.  A state is the set of readings open at a byte.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self._halves: dict[int, tuple[int, int] | None] = {}
-        self._fits: dict[tuple[int, int], bool] = {}
-        self._open = {token[:n] for token in ranks for n in range(1, len(token))}
+        self._next: list[dict[int, int]] = [{}]
+        self._token: list[int | None] = [None]
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                if byte not in self._next[node]:
+                    self._next[node][byte] = len(self._next)
+                    self._next.append({})
+                    self._token.append(None)
+                node = self._next[node][byte]
+            self._token[node] = rank
+        self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        self._fits: dict[tuple[int | None, int], bool] = {}
+        self._asked = 0
+        #: The longest token by its first three bytes.
+        self._reach: dict[bytes, int] = {}
+        for token in ranks:
+            self._reach[token[:3]] = max(len(token), self._reach.get(token[:3], 0))
         self._restart()
 
     def _restart(self) -> None:
         """Forget all states but the start: nothing read, nothing before it."""
-        start = (None, ((b"", ()),))
+        start = ((0, (None,)),)
         self._numbers = {start: 0}
         self._states = [start]
         self._moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
 
-    def halves(self, token: int) -> tuple[int, int] | None:
-        """The two tokens whose merge made this one; None for single bytes."""
-        if token not in self._halves:
-            parts = [self.ranks[bytes([b])] for b in self.tokens[token]]
-            while len(parts) > 2:
-                merges = [self.ranks.get(self.tokens[a] + self.tokens[b], token) for a, b in zip(parts, parts[1:])]
-                least = min(merges)
-                if least >= token:
-                    raise ValueError(f"no merges lead to token {token}")
-                at = merges.index(least)
-                parts[at : at + 2] = [least]
-            self._halves[token] = tuple(parts) if len(parts) == 2 else None
-        return self._halves[token]
-
-    def fits(self, left: int, right: int) -> bool:
+    def halves(self, token: int) -> tuple[int, ...]:
+        """The two tokens whose merge made this one; a single byte has no halves."""
+        parts = [self.ranks[bytes([b])] for b in self.tokens[token]]
+        while len(parts) > 2:
+            merges = [self.ranks.get(self.tokens[a] + self.tokens[b], token) for a, b in zip(parts, parts[1:])]
+            least = min(merges)
+            if least >= token:
+                raise ValueError(f"no merges lead to token {token}")
+            at = merges.index(least)
+            parts[at : at + 2] = [least]
+        return tuple(parts) if len(parts) == 2 else ()
+
+    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
+        """What stood at the token's left (0) or right (1) end while it grew, each with the rank that ended it."""
+        edge = self._edges.get((token, side))
+        if edge is None:
+            halves = self.halves(token)
+            inner = self._edge(halves[side], side) if halves else []
+            edge = [*inner[:-1], (inner[-1][0], token)] if inner else []
+            edge = self._edges[token, side] = [*edge, (token, len(self.ranks) + 1)]
+        return edge
+
+    def fits(self, left: int | None, right: int) -> bool:
         """Whether the two tokens stay apart when their bytes are merged together.
 
         Follows what stands on either side of the border while both tokens
         grow, the lower rank first, and looks for a merge across the border
         that would have come earlier.
         """
-        known = self._fits.get((left, right))
-        if known is not None:
-            return known
-        never = len(self.ranks) + 1
-        left_edge, right_edge = [(left, never)], [(right, never)]
-        while (halves := self.halves(left_edge[-1][0])) is not None:
-            left_edge.append((halves[1], left_edge[-1][0]))
-        while (halves := self.halves(right_edge[-1][0])) is not None:
-            right_edge.append((halves[0], right_edge[-1][0]))
-        apart = True
-        while apart:
-            (a, a_grows), (b, b_grows) = left_edge[-1], right_edge[-1]
-            across = self.ranks.get(self.tokens[a] + self.tokens[b], never)
-            apart = not (across < a_grows and across <= b_grows and across < never)
-            if a_grows == b_grows == never:
-                break
-            (left_edge if a_grows <= b_grows else right_edge).pop()
-        if len(self._fits) >= 4 * STATES:
-            self._fits.clear()
-        self._fits[left, right] = apart
+        apart = self._fits.get((left, right))
+        if apart is None:
+            apart = True
+            if left is not None:
+                a_edge, b_edge = self._edge(left, 1), self._edge(right, 0)
+                i = j = 0
+                while apart and i < len(a_edge) and j < len(b_edge):
+                    (a, a_ends), (b, b_ends) = a_edge[i], b_edge[j]
+                    across = self.ranks.get(self.tokens[a] + self.tokens[b])
+                    apart = across is None or across >= a_ends or across > b_ends
+                    i, j = (i + 1, j) if a_ends <= b_ends else (i, j + 1)
+            if len(self._fits) >= 4 * STATES:
+                self._fits.clear()
+            self._fits[left, right] = apart
         return apart
 
+    def _read(self, readings: Iterable[tuple], byte: int) -> list[tuple]:
+        """The readings after one more byte; the last is the one with every byte in a token."""
+        after, complete = [], None
+        for node, before in readings:
+            node = self._next[node].get(byte)
+            if node is not None:
+                token = self._token[node]
+                if complete is None and token is not None and self.fits(before[-1], token):
+                    complete = (*before, token)
+                if self._next[node]:
+                    after.append((node, before))
+        after.append((0, complete))
+        return after
+
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Build the state after one more byte, and the tokens that are certain by then."""
-        last, readings = self._states[state]
-        still, complete = [], None
-        for begun, before in readings:
-            text = begun + bytes([byte])
-            if text in self._open:
-                still.append((text, before))
-            token = self.ranks.get(text)
-            if complete is None and token is not None:
-                previous = before[-1] if before else last
-                if previous is None or self.fits(previous, token):
-                    complete = (*before, token)
-        still.append((b"", complete))
-        certain = os.path.commonprefix([before for _, before in still])
-        following = (certain[-1] if certain else last, tuple((text, before[len(certain) :]) for text, before in still))
+        readings = self._read(self._states[state], byte)
+        certain = os.path.commonprefix([before for _, before in readings])
+        following = tuple((node, before[len(certain) - 1 :]) for node, before in readings)
         number = self._numbers.setdefault(following, len(self._states))
         if number == len(self._states):
             self._states.append(following)
             self._moves.append({})
-        self._moves[state][byte] = move = (number, tuple(certain))
+        self._moves[state][byte] = move = (number, tuple(certain[1:]))
         return move
 
+    def _search(self, piece: bytes, at: int, last: int | None) -> list[int]:
+        """The tokens from byte ``at`` on, by trying the longest first and going back where none fits.
+
+        The tokens before a byte are the only right ones for the bytes before
+        it, so a byte from which no way leads on is given up for good.
+        """
+        path, starts, dead = [], [at], set()
+        ranks, known, size = self.ranks, self._fits, len(piece)
+        while (start := starts[-1]) < size:
+            before = path[-1] if path else last
+            for end in range(min(size, start + self._reach.get(piece[start : start + 3], 2)), start, -1):
+                token = ranks.get(piece[start:end])
+                if token is None or end in dead:
+                    continue
+                fits = known.get((before, token))
+                if fits or fits is None and self.fits(before, token):
+                    path.append(token)
+                    starts.append(end)
+                    break
+            else:
+                dead.add(starts.pop())
+                path.pop()
+        return path
+
     def encode(self, piece: bytes) -> list[int]:
-        """The token ids of one piece of text."""
+        """The token ids of one piece of text.
+
+        Only one in ``BUILD_EVERY`` moves that are missing is built, so that states
+        arise where many pieces pass; the rest of a short piece is searched instead.
+        """
         if piece in self.ranks:
             return [self.ranks[piece]]
         if len(self._states) > STATES:
@@ -130,21 +187,114 @@ class Transducer:
         out: list[int] = []
         state = 0
         for byte in piece:
-            state, certain = self._moves[state].get(byte) or self._move(state, byte)
+            move = self._moves[state].get(byte)
+            if move is None:
+                self._asked += 1
+                if self._asked % BUILD_EVERY and len(piece) < SHORT:
+                    done = sum(len(self.tokens[token]) for token in out)
+                    return out + self._search(piece, done, out[-1] if out else None)
+                move = self._move(state, byte)
+            state, certain = move
             out += certain
-        return [*out, *self._states[state][1][-1][1]]
+        return [*out, *self._states[state][-1][1][1:]]
+
 
+class Pieces(dict):
+    """Token ids by piece, as 32-bit integers, encoded when first asked for.
 
-class _Pieces(dict):
-    """Token ids by piece, encoded when first asked for."""
+    When full, the pieces met since the last time stay within reach, so the
+    frequent ones are not encoded anew.
+    """
 
     def __init__(self, transducer: Transducer):
         self.encode = transducer.encode
+        self.older: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            tokens = self.encode(piece.encode())
+            ids = pack(f"<{len(tokens)}i", *tokens)
         if len(self) >= PIECES:
+            self.older = dict(self)
             self.clear()
-        ids = self.encode(piece.encode())
         if len(piece) < 64:
             self[piece] = ids
         return ids
+
+
+@lru_cache(maxsize=2)
+def _encoder(content: bytes) -> Pieces:
+    """One encoder for each rank file and worker process, kept from task to task."""
+    return Pieces(Transducer(parse_ranks(content)))
+
+
+@lru_cache(maxsize=2)
+def _vocabulary(content: bytes) -> list[bytes]:
+    ranks = parse_ranks(content)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def decode_stream(ids: Iterable[int], tokens: list[bytes], block: int = 1 << 16) -> Iterator[str]:
+    """The text of a token stream, given out as its characters complete.
+
+    A character may be spread over tokens: an incremental UTF-8 decoder holds
+    back its first bytes until the rest arrives.  Bytes that are no UTF-8, which
+    no encoded text has, become U+FFFD.
+    """
+    decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
+    ids = iter(ids)
+    while part := list(islice(ids, block)):
+        yield decoder.decode(b"".join(map(tokens.__getitem__, part)))
+    yield decoder.decode(b"", final=True)
+
+
+def _mapped(df: DataFrame, column: str, result: str, kind: str, convert) -> DataFrame:
+    """``df`` with ``result`` made from ``column``, a few megabytes of rows at a time."""
+    others = [c for c in df.columns if c != result]
+    schema = StructType([df.schema[c] for c in others]).add(result, kind)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = max(1, batch.num_rows * (4 << 20) // max(batch.column(column).nbytes, 1))
+            for first in range(0, batch.num_rows, step):
+                part = batch.slice(first, step)
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), convert(part.column(column))], names=[*others, result])
+
+    return df.mapInArrow(run, schema)
+
+
+def encode_texts(df: DataFrame, rank_file: str, text_column: str = "text", tokens_column: str = "tokens") -> DataFrame:
+    """``df`` with each whole text's token ids in ``tokens_column``.
+
+    ``rank_file`` is read on the driver and sent to the tasks (a vocabulary is
+    about a megabyte).  Special tokens are ordinary text.  A null or empty text
+    has no tokens.  A column that already has the name of the result is
+    replaced; an empty table gives no rows.
+    """
+    with open(rank_file, "rb") as file:
+        content = df.sparkSession.sparkContext.broadcast(file.read())
+    split = regex.compile(SPLIT)
+
+    def convert(texts: pa.Array) -> pa.Array:
+        pieces = _encoder(content.value)
+        encoded = [b"".join(map(pieces.__getitem__, split.findall(text or ""))) for text in texts.to_pylist()]
+        ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), dtype="<i4"))
+
+    return _mapped(df, text_column, tokens_column, "array<int>", convert)
+
+
+def decode_texts(df: DataFrame, rank_file: str, tokens_column: str = "tokens", text_column: str = "text") -> DataFrame:
+    """``df`` with the text of each row's token ids in ``text_column``; null ids give an empty text."""
+    with open(rank_file, "rb") as file:
+        content = df.sparkSession.sparkContext.broadcast(file.read())
+
+    def convert(rows: pa.Array) -> pa.Array:
+        tokens = _vocabulary(content.value)
+        return pa.array(("".join(decode_stream(ids or (), tokens)) for ids in rows.to_pylist()), pa.string())
+
+    return _mapped(df, tokens_column, text_column, "string", convert)
