@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
 
 #: How the vocabularies' texts are cut into pieces; no token reaches over a cut.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -252,7 +252,7 @@ def decode_stream(ids: Iterable[int], tokens: list[bytes], block: int = 1 << 16)
     yield decoder.decode(b"", final=True)
 
 
-def _mapped(df: DataFrame, column: str, result: str, kind: str, convert) -> DataFrame:
+def _mapped(df: DataFrame, column: str, result: str, kind: DataType, convert) -> DataFrame:
     """``df`` with ``result`` made from ``column``, a few megabytes of rows at a time."""
     others = [c for c in df.columns if c != result]
     schema = StructType([df.schema[c] for c in others]).add(result, kind)
@@ -285,7 +285,7 @@ def encode_texts(df: DataFrame, rank_file: str, text_column: str = "text", token
         ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), dtype="<i4"))
 
-    return _mapped(df, text_column, tokens_column, "array<int>", convert)
+    return _mapped(df, text_column, tokens_column, ArrayType(IntegerType()), convert)
 
 
 def decode_texts(df: DataFrame, rank_file: str, tokens_column: str = "tokens", text_column: str = "text") -> DataFrame:
@@ -297,4 +297,4 @@ def decode_texts(df: DataFrame, rank_file: str, tokens_column: str = "tokens", t
         tokens = _vocabulary(content.value)
         return pa.array(("".join(decode_stream(ids or (), tokens)) for ids in rows.to_pylist()), pa.string())
 
-    return _mapped(df, tokens_column, text_column, "string", convert)
+    return _mapped(df, tokens_column, text_column, StringType(), convert)
