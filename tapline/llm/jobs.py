@@ -6,11 +6,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tapline.llm import byte_bpe, decontamination, line_dedup, near_dedup, quality
+from tapline.llm import byte_bpe, decontamination, line_dedup, near_dedup, quality, url_filter, warc
+from tapline.llm.scratch import Scratch
 
 #: The rank file among the tokenizer files that the environment variable TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+#: Hosts and paths that are decided without a look at the lists.
+URL_RULES = [
+    url_filter.Rule("org", "/", "allow"),
+    url_filter.Rule("example.org", "/es/", "block"),
+    url_filter.Rule("example.org", "/en/1", "block"),
+    url_filter.Rule("com", "/fr/", "allow"),
+    url_filter.Rule("com", "/de/", "block"),
+]
+
 
 def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
@@ -50,3 +60,24 @@ def run_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are good enough to train on, by rules that the labels certify."""
     return quality.judge_texts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def run_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to crawl into the corpus: by rules, else not those of hosts that mostly feed advertising."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.tracking_hosts(pages))
+
+
+def run_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back: what each record holds or refers to."""
+    warc.register(spark)
+    archive = Scratch(spark, "archive").path("pages")
+    warc.archive_records(_table(spark, folder, "pages")).write.format("warc").mode("append").save(archive)
+    page = lambda name: F.substring_index(name, ":", -1).cast("long")
+    return spark.read.format("warc").load(archive).select(
+        page("record_id").alias("page_id"),
+        F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
