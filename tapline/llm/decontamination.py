@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tapline.llm.bitmap import key_filter, passes
 from tapline.llm.words import mix, text_chunks, word_hashes, word_spans
 
 #: Units and number words that are placeholders, without case.
@@ -28,8 +29,6 @@ nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand
 WINDOW, LITERAL = 8, 4
 #: Questions with fewer words can't be told from ordinary text.
 SHORTEST = 5
-#: Bits of the filter of question windows that tasks hold, whatever the number of questions.
-FILTER_BITS = 26
 
 _PLAIN = np.ones(256, dtype=bool)
 _PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = False
@@ -89,8 +88,7 @@ def _windows(sizes: list[int], wanted=None, whole: bool = False):
                     if whole:  # a question shorter than a window is one window
                         found &= np.diff(words)[owner[:count]] >= WINDOW if size == WINDOW else np.diff(words)[owner[:count]] == size
                     if wanted is not None:
-                        place = running >> np.uint64(64 - FILTER_BITS)
-                        found &= (wanted.value[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                        found &= passes(wanted.value, running)
                     at = np.flatnonzero(found)
                     slots = [
                         [data[first[i] : first[i] + length[i]].tobytes().decode(errors="replace").lower() for i in range(a, a + size) if placeholder[i]]
@@ -110,15 +108,6 @@ def _windows(sizes: list[int], wanted=None, whole: bool = False):
     return run
 
 
-def _filter_of(windows: DataFrame) -> np.ndarray:
-    """One bit for each hash prefix that occurs; of the same size for any number of windows."""
-    octets = windows.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("bit")).groupBy(F.shiftright("bit", 3).alias("octet"))
-    bits = np.zeros(1 << FILTER_BITS - 3, dtype=np.uint8)
-    rows = octets.agg(F.bit_or(F.expr("shiftleft(1, int(bit & 7))")).alias("bits")).toArrow()
-    bits[rows["octet"].to_numpy()] = rows["bits"].to_numpy()
-    return bits
-
-
 def _one_to_one(pairs: Column) -> Column:
     """Whether (question, document) pairs match each value with one other only."""
     distinct = lambda side: F.size(F.array_distinct(F.transform(pairs, lambda pair: pair[side])))
@@ -139,7 +128,7 @@ def find_leaks(docs: DataFrame, questions: DataFrame, id_column: str = "doc_id",
     asked = questions.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string").alias("text")).filter("id is not null").dropDuplicates()
     sizes = list(range(SHORTEST, WINDOW + 1))
     of_questions = asked.mapInArrow(_windows(sizes, whole=True), _WINDOWS).select(F.col("id").alias("item_id"), "window", F.col("at").alias("item_at"), "size", F.col("slots").alias("item_slots"))
-    wanted = spark.sparkContext.broadcast(_filter_of(of_questions))
+    wanted = spark.sparkContext.broadcast(key_filter(of_questions.select("window")))
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).filter("id is not null")
     lengths = of_questions.groupBy("item_id").agg(F.max(F.col("item_at") + F.col("size")).alias("words"))
     pair = lambda asked, found: F.struct(asked.alias("asked"), found.alias("found"))

@@ -5,12 +5,14 @@ similarity of at least ``percent`` / 100; a group is what links connect.
 
 * Texts with equal sets are one class from the start, so exact copies cost one
   row however many there are.
-* Each class puts its signature's bands into buckets.  Pairs come from a
-  bucket's neighbours in id order and from its first member, never from all
-  pairs of a bucket; large buckets are dealt out to several tasks.
-* Links are confirmed on the full sets.  The most promising pair of each class
-  goes first; of the rest only pairs that still join two groups are compared,
-  so a group of many copies takes about one comparison a member.
+* Each class puts its signature's bands into buckets; large buckets are dealt
+  out to several tasks.  First each class is compared with one other, the one
+  it shares most buckets with among each bucket's first member and the member
+  before.  That joins most of a group with one comparison a member.
+* Then only buckets that still hold several groups give further pairs: each
+  member with the neighbours before it that belong elsewhere.
+* Links are confirmed on the full sets, which are made again from the texts that
+  need it: texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tapline.llm.bitmap import key_filter, passes
 from tapline.llm.components import connected_components
 from tapline.llm.scratch import Scratch
 from tapline.llm.superminhash import signatures
@@ -67,11 +70,12 @@ def _signed(size: int):
     return run
 
 
-def _sets(size: int):
-    """The full shingle set of each text."""
+def _sets(size: int, wanted):
+    """The full shingle sets of the texts whose ids the filter lets through."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(passes(wanted.value, batch.column(0).to_numpy())))
             for first, last, data, starts in text_chunks(batch.column(1)):
                 shingles, at = shingle_sets(data, starts, size)
                 sets = pa.ListArray.from_arrays(at.astype(np.int32), shingles.view(np.int64))
@@ -84,26 +88,34 @@ def _similar(common: Column, a: Column, b: Column, percent: int) -> Column:
     return common * 100 >= (a + b - common) * percent
 
 
-def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes that share a bucket, with the number of buckets they were met in."""
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    """The buckets of each class that hold others too, with their first member and a part for one task."""
     rows = classes.select("id", "n", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("head")).filter("size > 1")
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BUCKET_PART))
-    before = Window.partitionBy("bucket", "part").orderBy("id").rowsBetween(-NEIGHBOURS, -1)
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BUCKET_PART)).cast("int")
+    return rows.join(shared, "bucket").select("id", "n", "bucket", part.alias("part"), "head")
+
+
+def _pairs(buckets: DataFrame, neighbours: int, percent: int) -> DataFrame:
+    """Each member with a bucket's first and the ``neighbours`` before it, and the number of buckets that say so.
+
+    Sets whose sizes alone rule a link out, and members of one ``root``, make no pair.
+    """
+    before = Window.partitionBy("bucket", "part").orderBy("id").rowsBetween(-neighbours, -1)
+    others = F.array_union(F.collect_list(F.struct("id", "n", "root")).over(before), F.array(F.struct("head.id", "head.n", F.col("head_root").alias("root"))))
     return (
-        rows.join(shared, "bucket")
-        .withColumn("part", part)
-        .select("id", "n", F.array_union(F.collect_list(F.struct("id", "n")).over(before), F.array("head")).alias("others"))
-        .select(F.col("id").alias("b"), "n", F.inline("others").alias("a", "n_a"))
-        .filter(F.col("a") < F.col("b"))
-        .filter((F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * percent))
+        buckets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"), others.alias("others"))
+        .select("b", F.inline(F.filter("others", lambda a: (a["id"] < F.col("b")) & (a["root"] != F.col("root_b")) & (F.least(a["n"], "n_b") * 100 >= F.greatest(a["n"], "n_b") * percent))).alias("a", "n", "root"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("met"))
     )
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough, as edges."""
+    compared = key_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    wanted = texts.sparkSession.sparkContext.broadcast(compared)
+    sets = texts.mapInArrow(_sets(shingle_words, wanted), "id long, shingles array<long>")
     return (
         pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
         .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -130,18 +142,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = scratch.keep(signed.select("id", *same_set).join(firsts, same_set, "left").select("id", "n", F.coalesce("first", "id").alias("first")), "members")
 
     classes = signed.join(members.filter("id = first and n > 0").select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    pairs = scratch.keep(_candidates(classes, percent), "pairs")
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = scratch.keep(texts.join(compared, "id", "left_semi").mapInArrow(_sets(shingle_words), "id long, shingles array<long>").dropDuplicates(["id"]), "sets")
-
-    best = pairs.groupBy("b").agg(F.max(F.struct("met", (-F.col("a")).alias("a"))).alias("best")).select("b", (-F.col("best.a")).alias("a"))
-    links = scratch.keep(_confirmed(best, sets, percent), "links")
-    groups = connected_components(links, scratch, "groups")
-    root_a, root_b = (groups.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-    open_pairs = (
-        pairs.join(root_a, "a", "left").join(root_b, "b", "left").filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b").join(best, ["a", "b"], "left_anti")
-    )
-    more = _confirmed(open_pairs, sets, percent)
+    buckets = scratch.keep(_shared_buckets(classes), "buckets")
+    texts = texts.filter("id is not null")
+    first = _pairs(buckets.withColumns({"root": F.col("id"), "head_root": F.col("head.id")}), 1, percent)
+    best = scratch.keep(first.groupBy("b").agg(F.max(F.struct("met", (-F.col("a")).alias("a"))).alias("best")).select("b", (-F.col("best.a")).alias("a")), "best")
+    groups = connected_components(_confirmed(best, texts, shingle_words, percent), scratch, "groups")
+
+    roots = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    mixed = roots.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.min_by("root", "id").alias("head_root")).filter("least != most")
+    open_pairs = _pairs(roots.join(mixed, "bucket"), NEIGHBOURS, percent).join(best, ["a", "b"], "left_anti")
+    more = _confirmed(scratch.keep(open_pairs, "open"), texts, shingle_words, percent)
     groups = connected_components(groups.unionByName(more), scratch, "all-groups")
 
     found = members.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
@@ -150,5 +160,5 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.coalesce("root", "first").alias("component_id"),
     )
     result = scratch.keep(found.withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))), "result")
-    scratch.drop("signed", "members", "pairs", "sets", "links")
+    scratch.drop("signed", "members", "buckets", "best", "open")
     return result
