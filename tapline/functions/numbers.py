@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number: optional sign and ASCII digits.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits, optional fraction.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Working type for exact sums of money and for goal values.
 MONEY = "decimal(28,2)"
 GOAL = "decimal(24,6)"
@@ -37,6 +37,20 @@ def exact_ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(den != 0, num / den)
 
 
+def mean_ratio(numerator: Column, denominator: Column) -> Column:
+    """numerator / denominator with at least 18 places, for ratios that are averaged; both below 10^18."""
+    return F.when(denominator != 0, numerator.cast("decimal(20,2)") / denominator.cast("decimal(20,2)"))
+
+
+def round_mean(ratios: Column, places: int) -> Column:
+    """The mean of ratios, rounded half away from zero.
+
+    Thirds end after 18 places, so a mean that is a tie falls just short of it;
+    rounding to 15 places first restores the tie.
+    """
+    return round_half_up(F.round(F.avg(ratios), 15), places)
+
+
 def round_half_up(value: Column, places: int) -> Column:
     """Round a decimal half away from zero and return it as a double."""
     return F.round(value, places).cast("double")

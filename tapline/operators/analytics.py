@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapline.functions.numbers import MONEY, exact_ratio, round_half_up
+from tapline.functions.numbers import MONEY, exact_ratio, mean_ratio, round_mean
 from tapline.functions.times import month_index
 from tapline.operators.dimensions import UNKNOWN_GOAL_KEY
 from tapline.operators.joins import join_measured, join_small
@@ -36,17 +36,17 @@ def customer_months(flat: DataFrame) -> DataFrame:
 
 
 def _month_values(months: DataFrame) -> DataFrame:
-    # Exact monthly mean and B2B share (decimals with at least 10 places).
+    # Exact monthly mean and B2B share (decimals with at least 18 places).
     total = F.col("amount")
     return months.withColumns(
         {
             "month_mean": F.when(
                 F.col("amount_lines") > 0,
-                total.cast("decimal(24,2)") / F.col("amount_lines").cast("decimal(10,0)"),
+                mean_ratio(total, F.col("amount_lines")),
             ),
             "month_share": F.when(
-                total > 0, exact_ratio(F.coalesce(F.col("b2b_amount"), F.lit(0)), total)
-            ).otherwise(F.lit(0).cast("decimal(38,14)")),
+                total > 0, mean_ratio(F.coalesce(F.col("b2b_amount"), F.lit(0)), total)
+            ).otherwise(F.lit(0)),
         }
     )
 
@@ -87,10 +87,10 @@ def trailing_metrics_from_months(months: DataFrame, windows: tuple[int, ...] = T
     aggregates = [F.max("last_purchase").alias("last_purchase")]
     for n in windows:
         inside = (lag >= 0) & (lag < n)
-        aggregates.append(round_half_up(F.avg(F.when(inside, F.col("month_mean"))), 2).alias(f"avg_amount_{n}m"))
+        aggregates.append(round_mean(F.when(inside, F.col("month_mean")), 2).alias(f"avg_amount_{n}m"))
     for n in windows:
         inside = (lag >= 0) & (lag < n)
-        aggregates.append(round_half_up(F.avg(F.when(inside, F.col("month_share"))), 4).alias(f"b2b_share_{n}m"))
+        aggregates.append(round_mean(F.when(inside, F.col("month_share")), 4).alias(f"b2b_share_{n}m"))
     return with_last.groupBy("customer_id").agg(*aggregates)
 
 

@@ -62,9 +62,9 @@ def _goal_checks(goals: DataFrame) -> DataFrame:
     return goals.withColumns(
         {
             "goal_ok": F.coalesce(goal_value.rlike(DECIMAL_NUMBER), F.lit(False)),
-            "year_ok": F.coalesce(year_value.rlike(r"^[0-9]{4}$"), F.lit(False)),
+            "year_ok": F.coalesce(year_value.rlike(r"^[0-9]{4}\z"), F.lit(False)),
             "goal_number": F.when(goal_value.rlike(DECIMAL_NUMBER), goal_value.try_cast("decimal(38,10)")),
-            "year_number": F.when(year_value.rlike(r"^[0-9]{4}$"), year_value.cast("int")),
+            "year_number": F.when(year_value.rlike(r"^[0-9]{4}\z"), year_value.cast("int")),
         }
     )
 

@@ -15,12 +15,20 @@ from tapline.plans import incremental, staging
 from tapline.plans.refined import build_refined_model
 from tapline.sources import landing as landing_source
 from tapline.sources import workbook
+from tapline.sources.store import TableStore
 
 
 def _model(spark: SparkSession, folder: str) -> SalesModel:
     return SalesModel.from_folder(spark, folder)
 
 
+def _first_load(spark: SparkSession, folder: str) -> SalesModel:
+    """A model with a store of its own: a job that shows two loads must not find those of an earlier run."""
+    model = _model(spark, folder)
+    model.store = TableStore(spark, model.store.scratch("loads"))
+    return model
+
+
 # -- value-level cleaning ---------------------------------------------------
 
 
@@ -297,14 +305,14 @@ def run_stage_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_fact_sales_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return incremental.load_fact_in_two_batches(_model(spark, folder))
+    return incremental.load_fact_in_two_batches(_first_load(spark, folder))
 
 
 def run_postal_lookup_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    model = _model(spark, folder)
+    model = _first_load(spark, folder)
     return incremental.load_cache_in_two_batches(model.store, model.inputs.responses)
 
 
 def run_incremental_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    model = _model(spark, folder)
+    model = _first_load(spark, folder)
     return incremental.stage_in_two_runs(model.store, model.inputs.landing)

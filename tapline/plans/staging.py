@@ -34,10 +34,8 @@ def stage_inputs(landing: DataFrame, store: TableStore) -> DataFrame:
     decoded = decode_and_store(landing, store)
     sales = store.overwrite(workbook.staged_rows(decoded), SALES_TABLE)
     store.overwrite(landing_source.landing_quarantine(landing, decoded), QUARANTINE_TABLE)
-    goals = store.overwrite(
-        landing_source.goals_csv_rows(landing, keep_source=True),
-        GOALS_TABLE,
-    )
+    goals = landing_source.goals_csv_rows(landing, keep_source=True)
+    store.overwrite(goals.drop("_source"), GOALS_TABLE)
     summary = sales.agg(
         F.lit(SALES_TABLE).alias("table_name"),
         F.count(F.lit(1)).alias("rows"),

@@ -2,18 +2,26 @@
 
 Tables are Parquet directories named ``<layer>.<table>`` under one root, by
 default the session's warehouse directory, which a cluster places on shared
-storage.  Writes replace a table's contents; jobs read their own writes back
-so later stages start from the stored rows instead of re-running the lineage.
+storage.  Jobs read their own writes back so later stages start from the stored
+rows instead of re-running the lineage.
+
+Replacing a table writes a new version beside the old one and then marks it as
+complete; nothing is deleted.  Who has opened a version keeps reading it, and
+writers at the same time each get their own.  Old versions can go once no job
+that began before the newest still runs.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 ROOT_SETTING = "tapline.warehouse.dir"
+#: Ends the name of the empty file that marks a version as complete.
+COMPLETE = ".complete"
 
 
 def _join(root: str, *parts: str) -> str:
@@ -49,7 +57,16 @@ class TableStore:
         return cls(spark, _join(base, "tapline", namespace))
 
     def path(self, name: str) -> str:
-        return _join(self.root, *name.split("."))
+        """The folder of a table: of its newest complete version, or the plain one if it has no versions."""
+        versions = self._versions(name)
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(versions)
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        complete = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+        newest = max((v.removesuffix(COMPLETE) for v in complete if v.endswith(COMPLETE)), default=None)
+        return _join(versions, newest) if newest else _join(self.root, *name.split("."))
+
+    def _versions(self, name: str) -> str:
+        return _join(self.root, "_versions", *name.split("."))
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written (a readable Parquet folder)."""
@@ -63,12 +80,18 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace the table's rows and schema with ``df``; return the stored rows."""
-        writer = df.write.mode("overwrite")
+        """Replace the table's rows and schema with ``df``; return the stored rows.
+
+        The returned rows are those of this write, also if another follows.
+        """
+        version = _join(self._versions(name), f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}")
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+        writer.parquet(version)
+        mark = self.spark._jvm.org.apache.hadoop.fs.Path(version + COMPLETE)
+        mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(mark).close()
+        return self.spark.read.parquet(version)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Replace only the partitions present in ``df``; others stay.

@@ -4,9 +4,12 @@ The sales lines, replies and workbooks are made up for the test.
 """
 
 import datetime as dt
+
+import pytest
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from tapline.sources.store import TableStore
 
 from tapline.plans import incremental
 from tapline.plans.model import SalesModel
@@ -64,11 +67,30 @@ def test_stop_between_rows_and_file_record_does_not_double_count(spark, store):
     first_batch = records.filter(F.col("source_file").endswith("_2023.xlsx")).select("load_batch").first()[0]
     kept = records.filter(F.col("load_batch") == first_batch)
     kept.write.mode("overwrite").parquet(store.path("tmp.kept_records"))
-    store.overwrite(store.read("tmp.kept_records"), incremental.FACT_MERGED_FILES)
+    store.overwrite(store.read("tmp.kept_records"), incremental.FACT_MERGED_FILES, ["load_batch"])
     assert incremental.merge_fact_batch(model, second) is not None
     assert as_set(incremental.compact_fact(store)) == as_set(model.fact_sales())
 
 
+def test_stop_before_the_file_record_then_a_new_file_counts_once(spark, store, monkeypatch):
+    model = make_model(spark, store)
+    sales = model.inputs.sales
+    early = sales.filter(F.col("loaded_at") < F.lit(incremental.SECOND_BATCH_FROM))
+    write = TableStore.overwrite_partitions
+
+    def stopping(self, df, name, partition_by):
+        if name == incremental.FACT_MERGED_FILES:
+            raise RuntimeError("stopped")
+        write(self, df, name, partition_by)
+
+    monkeypatch.setattr(TableStore, "overwrite_partitions", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.merge_fact_batch(model, early)
+    monkeypatch.undo()
+    incremental.merge_fact_batch(model, sales)  # the same files and newer ones
+    assert as_set(incremental.compact_fact(store)) == as_set(model.fact_sales())
+
+
 def test_postal_cache_upsert_keeps_latest_and_is_idempotent(spark, store):
     replies = spark.createDataFrame(
         [
@@ -110,6 +132,23 @@ def test_workbook_staging_skips_and_replaces(spark, store):
     assert rows == [("/in/one.xlsx", 9), ("/in/two.xlsx", 3)]
 
 
+def test_a_changed_workbook_is_staged_again_whatever_its_time_says(spark, store):
+    copies = {n: make_workbook([header_row(), *((row, [("n", str(n))]) for row in range(2, n + 2))], shared=[]) for n in (1, 2, 3)}
+    schema = "path string, modification_time timestamp, length bigint, content binary"
+    early, late = dt.datetime(2023, 5, 1), dt.datetime(2024, 5, 1)
+
+    def land(copy, when):
+        landing = spark.createDataFrame([("/in/one.xlsx", when, len(copies[copy]), copies[copy])], schema)
+        staged = incremental.stage_new_workbooks(store, landing)
+        return staged, [r.customer_id for r in incremental.staged_workbook_rows(store).collect()]
+
+    assert land(1, late) == (1, [1])
+    assert land(2, late) == (1, [2, 2])  # same time, another length
+    assert land(3, early) == (1, [3, 3, 3])  # an older time
+    assert land(1, late) == (1, [1])  # back to the first copy
+    assert land(1, late) == (0, [1])
+
+
 def test_two_staging_runs_equal_one_decode(spark, data_dir):
     from tapline.plans import jobs
 
