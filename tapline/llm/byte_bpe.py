@@ -30,8 +30,11 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 #: How the vocabularies' texts are cut into pieces; no token reaches over a cut.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: States and pieces that are remembered at a time; both are built again after that.
-STATES, PIECES = 400_000, 400_000
+#: States, pairs of tokens and pieces that are remembered at a time, to be found anew after that: about 150 MB.
+STATES, PAIRS, PIECES = 50_000, 500_000, 300_000
+#: Stands for the token before the first; ids are smaller, and fit into 20 bits.
+NOTHING = (1 << 20) - 1
+_SHORTEST = (3, 2, 1)
 #: A missing move is built once in so many times, or always in pieces from so many bytes on.
 BUILD_EVERY, SHORT = 8, 64
 
@@ -64,17 +67,18 @@ class Transducer:
                 node = self._next[node][byte]
             self._token[node] = rank
         self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        self._fits: dict[tuple[int | None, int], bool] = {}
+        self._fits: dict[int, bool] = {}
         self._asked = 0
-        #: The longest token by its first three bytes.
-        self._reach: dict[bytes, int] = {}
+        #: Lengths of the tokens that begin with four bytes, the longest first.
+        self._lengths: dict[bytes, tuple[int, ...]] = {}
         for token in ranks:
-            self._reach[token[:3]] = max(len(token), self._reach.get(token[:3], 0))
+            if len(token) > 3 and len(token) not in (known := self._lengths.get(token[:4], _SHORTEST)):
+                self._lengths[token[:4]] = tuple(sorted((*known, len(token)), reverse=True))
         self._restart()
 
     def _restart(self) -> None:
         """Forget all states but the start: nothing read, nothing before it."""
-        start = ((0, (None,)),)
+        start = ((0, (NOTHING,)),)
         self._numbers = {start: 0}
         self._states = [start]
         self._moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
@@ -101,17 +105,17 @@ class Transducer:
             edge = self._edges[token, side] = [*edge, (token, len(self.ranks) + 1)]
         return edge
 
-    def fits(self, left: int | None, right: int) -> bool:
+    def fits(self, left: int, right: int) -> bool:
         """Whether the two tokens stay apart when their bytes are merged together.
 
         Follows what stands on either side of the border while both tokens
         grow, the lower rank first, and looks for a merge across the border
         that would have come earlier.
         """
-        apart = self._fits.get((left, right))
+        apart = self._fits.get(left << 20 | right)
         if apart is None:
             apart = True
-            if left is not None:
+            if left != NOTHING:
                 a_edge, b_edge = self._edge(left, 1), self._edge(right, 0)
                 i = j = 0
                 while apart and i < len(a_edge) and j < len(b_edge):
@@ -119,9 +123,9 @@ class Transducer:
                     across = self.ranks.get(self.tokens[a] + self.tokens[b])
                     apart = across is None or across >= a_ends or across > b_ends
                     i, j = (i + 1, j) if a_ends <= b_ends else (i, j + 1)
-            if len(self._fits) >= 4 * STATES:
+            if len(self._fits) >= PAIRS:
                 self._fits.clear()
-            self._fits[left, right] = apart
+            self._fits[left << 20 | right] = apart
         return apart
 
     def _read(self, readings: Iterable[tuple], byte: int) -> list[tuple]:
@@ -150,7 +154,7 @@ class Transducer:
         self._moves[state][byte] = move = (number, tuple(certain[1:]))
         return move
 
-    def _search(self, piece: bytes, at: int, last: int | None) -> list[int]:
+    def _search(self, piece: bytes, at: int, last: int) -> list[int]:
         """The tokens from byte ``at`` on, by trying the longest first and going back where none fits.
 
         The tokens before a byte are the only right ones for the bytes before
@@ -160,11 +164,12 @@ class Transducer:
         ranks, known, size = self.ranks, self._fits, len(piece)
         while (start := starts[-1]) < size:
             before = path[-1] if path else last
-            for end in range(min(size, start + self._reach.get(piece[start : start + 3], 2)), start, -1):
-                token = ranks.get(piece[start:end])
+            for length in self._lengths.get(piece[start : start + 4], _SHORTEST):
+                end = start + length
+                token = ranks.get(piece[start:end]) if end <= size else None
                 if token is None or end in dead:
                     continue
-                fits = known.get((before, token))
+                fits = known.get(before << 20 | token)
                 if fits or fits is None and self.fits(before, token):
                     path.append(token)
                     starts.append(end)
@@ -192,7 +197,7 @@ class Transducer:
                 self._asked += 1
                 if self._asked % BUILD_EVERY and len(piece) < SHORT:
                     done = sum(len(self.tokens[token]) for token in out)
-                    return out + self._search(piece, done, out[-1] if out else None)
+                    return out + self._search(piece, done, out[-1] if out else NOTHING)
                 move = self._move(state, byte)
             state, certain = move
             out += certain
