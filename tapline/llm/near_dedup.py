@@ -113,7 +113,7 @@ def _pairs(buckets: DataFrame, neighbours: int, percent: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough, as edges."""
-    compared = key_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    compared = key_filter(pairs.select("a").distinct().union(pairs.select("b").distinct()))
     wanted = texts.sparkSession.sparkContext.broadcast(compared)
     sets = texts.mapInArrow(_sets(shingle_words, wanted), "id long, shingles array<long>")
     return (
