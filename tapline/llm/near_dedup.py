@@ -10,13 +10,15 @@ similarity of at least ``percent`` / 100; a group is what links connect.
   it shares most buckets with among each bucket's first member and the member
   before.  That joins most of a group with one comparison a member.
 * Then only buckets that still hold several groups give further pairs: each
-  member with the neighbours before it that belong elsewhere.
+  member with the neighbours before it that belong elsewhere, unless two bits of
+  each signature place already show that the sets differ too much.
 * Links are confirmed on the full sets, which are made again from the texts that
   need it: texts are never shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +38,29 @@ NEIGHBOURS = 16
 #: Classes of a bucket that one task orders.
 BUCKET_PART = 2000
 
-_SIGNED = "id long, n int, sum long, xor long, bands array<long>"
+#: Longs that hold one bit of every place.
+PLANE = -(-BANDS * ROWS // 64)
+
+_SIGNED = "id long, n int, sum long, xor long, bands array<long>, sketch array<long>"
+
+
+def _sketches(places: np.ndarray) -> np.ndarray:
+    """Two bits of each place of each signature, one plane of ``PLANE`` longs after the other."""
+    bits = np.zeros((len(places), 2, PLANE * 64), dtype=bool)
+    scrambled = mix(places.view(np.uint64))
+    for plane in range(2):
+        bits[:, plane, : places.shape[1]] = scrambled >> np.uint64(plane) & np.uint64(1)
+    return np.packbits(bits, axis=-1).view(np.int64).reshape(len(places), 2 * PLANE)
+
+
+def _most_differing(percent: int) -> int:
+    """Places in which the bits of two sketches differ at most, for sets that are ``percent`` % similar.
+
+    A differing place shows in three of four cases.  The bound lies 4.5 standard
+    deviations above the mean, so it rules out a link 3 times in a million.
+    """
+    seen = 0.75 * (1 - percent / 100)
+    return math.ceil(BANDS * ROWS * seen + 4.5 * math.sqrt(BANDS * ROWS * seen * (1 - seen)))
 
 
 def _signed(size: int):
@@ -46,7 +70,9 @@ def _signed(size: int):
         for batch in batches:
             for first, last, data, starts in text_chunks(batch.column(1)):
                 shingles, at = shingle_sets(data, starts, size)
-                places = signatures(shingles, at, BANDS * ROWS).reshape(-1, BANDS, ROWS)
+                places = signatures(shingles, at, BANDS * ROWS)
+                sketches = _sketches(places)
+                places = places.reshape(-1, BANDS, ROWS)
                 keys = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(places), 1), dtype=np.uint64)
                 for row in range(ROWS):
                     keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + places[:, :, row].view(np.uint64))
@@ -62,9 +88,12 @@ def _signed(size: int):
                         pa.array(np.diff(at).astype(np.int32)),
                         pa.array(total.view(np.int64)),
                         pa.array(parity.view(np.int64)),
-                        pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS, keys.view(np.int64).reshape(-1)),
+                        *(
+                            pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.view(np.int64).reshape(-1))
+                            for x in (keys, sketches)
+                        ),
                     ],
-                    names=["id", "n", "sum", "xor", "bands"],
+                    names=["id", "n", "sum", "xor", "bands", "sketch"],
                 )
 
     return run
@@ -99,13 +128,23 @@ def _shared_buckets(classes: DataFrame) -> DataFrame:
 def _pairs(buckets: DataFrame, neighbours: int, percent: int) -> DataFrame:
     """Each member with a bucket's first and the ``neighbours`` before it, and the number of buckets that say so.
 
-    Sets whose sizes alone rule a link out, and members of one ``root``, make no pair.
+    ``member`` and ``head`` hold id, n, root and sketch.  Members of one root make
+    no pair, nor do sets whose sizes or sketches rule a link out; a null sketch
+    rules out none.
     """
-    before = Window.partitionBy("bucket", "part").orderBy("id").rowsBetween(-neighbours, -1)
-    others = F.array_union(F.collect_list(F.struct("id", "n", "root")).over(before), F.array(F.struct("head.id", "head.n", F.col("head_root").alias("root"))))
+    before = Window.partitionBy("bucket", "part").orderBy("member.id").rowsBetween(-neighbours, -1)
+    others = F.array_union(F.collect_list("member").over(before), F.array("head"))
+
+    def may_link(a: Column) -> Column:
+        b = F.col("member")
+        differ = [a["sketch"][i].bitwiseXOR(b["sketch"][i]) for i in range(2 * PLANE)]
+        places = sum((F.bit_count(x.bitwiseOR(y)) for x, y in zip(differ[:PLANE], differ[PLANE:])), F.lit(0))
+        alike = F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent
+        return (a["id"] < b["id"]) & (a["root"] != b["root"]) & alike & F.coalesce(places <= _most_differing(percent), F.lit(True))
+
     return (
-        buckets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"), others.alias("others"))
-        .select("b", F.inline(F.filter("others", lambda a: (a["id"] < F.col("b")) & (a["root"] != F.col("root_b")) & (F.least(a["n"], "n_b") * 100 >= F.greatest(a["n"], "n_b") * percent))).alias("a", "n", "root"))
+        buckets.select("member", others.alias("others"))
+        .select(F.col("member.id").alias("b"), F.explode(F.transform(F.filter("others", may_link), lambda a: a["id"])).alias("a"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("met"))
     )
@@ -141,16 +180,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     firsts = signed.filter("n > 0 and id is not null").groupBy(*same_set).agg(F.min("id").alias("first"))
     members = scratch.keep(signed.select("id", *same_set).join(firsts, same_set, "left").select("id", "n", F.coalesce("first", "id").alias("first")), "members")
 
-    classes = signed.join(members.filter("id = first and n > 0").select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    classes = scratch.keep(signed.join(members.filter("id = first and n > 0").select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).drop("sum", "xor"), "classes")
+    scratch.drop("signed")
     buckets = scratch.keep(_shared_buckets(classes), "buckets")
     texts = texts.filter("id is not null")
-    first = _pairs(buckets.withColumns({"root": F.col("id"), "head_root": F.col("head.id")}), 1, percent)
+    alone = lambda id, n: F.struct(id.alias("id"), n.alias("n"), id.alias("root"), F.lit(None).cast("array<long>").alias("sketch"))
+    first = _pairs(buckets.select("bucket", "part", alone(F.col("id"), F.col("n")).alias("member"), alone(F.col("head.id"), F.col("head.n")).alias("head")), 1, percent)
     best = scratch.keep(first.groupBy("b").agg(F.max(F.struct("met", (-F.col("a")).alias("a"))).alias("best")).select("b", (-F.col("best.a")).alias("a")), "best")
     groups = connected_components(_confirmed(best, texts, shingle_words, percent), scratch, "groups")
 
-    roots = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed = roots.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.min_by("root", "id").alias("head_root")).filter("least != most")
-    open_pairs = _pairs(roots.join(mixed, "bucket"), NEIGHBOURS, percent).join(best, ["a", "b"], "left_anti")
+    grouped = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", F.struct("id", "n", F.coalesce("root", "id").alias("root"), "sketch").alias("member"))
+    rooted = buckets.select("id", "bucket", "part").join(grouped, "id").drop("id")
+    mixed = rooted.groupBy("bucket").agg(F.min("member.root").alias("least"), F.max("member.root").alias("most"), F.min("member").alias("head")).filter("least != most")
+    open_pairs = _pairs(rooted.join(mixed, "bucket"), NEIGHBOURS, percent).join(best, ["a", "b"], "left_anti")
     more = _confirmed(scratch.keep(open_pairs, "open"), texts, shingle_words, percent)
     groups = connected_components(groups.unionByName(more), scratch, "all-groups")
 
@@ -160,5 +202,5 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.coalesce("root", "first").alias("component_id"),
     )
     result = scratch.keep(found.withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))), "result")
-    scratch.drop("signed", "members", "buckets", "best", "open")
+    scratch.drop("members", "classes", "buckets", "best", "open")
     return result
