@@ -118,14 +118,11 @@ def assert_no_goal_conflicts(goals: DataFrame) -> int:
     the goals without another pass.
     """
     per_key = typed_goals(goals).groupBy("brand_desc", "year").agg(F.count(F.lit(1)).alias("goals"))
-    summary = per_key.agg(
-        F.count(F.lit(1)).alias("members"),
-        F.max("goals").alias("most"),
-        F.slice(F.collect_list(F.when(F.col("goals") > 1, F.struct("brand_desc", "year"))), 1, 5).alias("examples"),
-    ).first()
-    if summary.most is not None and summary.most > 1:
-        names = ", ".join(f"{r.brand_desc!r} {r.year}" for r in summary.examples)
-        raise GoalConflictError(f"brand goals conflict for: {names}")
+    summary = per_key.agg(F.count(F.lit(1)).alias("members"), F.count_if(F.col("goals") > 1).alias("conflicts")).first()
+    if summary.conflicts:
+        examples = per_key.filter("goals > 1").orderBy("brand_desc", "year").limit(5).collect()
+        names = ", ".join(f"{r.brand_desc!r} {r.year}" for r in examples)
+        raise GoalConflictError(f"{summary.conflicts} brand goals conflict, among them: {names}")
     return summary.members
 
 

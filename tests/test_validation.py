@@ -36,7 +36,7 @@ def test_goal_validation_reports_each_problem(spark):
         ("Gamma", "11", "2024"): ("conflicting_goal", 1),
         ("Delta", None, "2024"): ("bad_goal", 1),
     }
-    with pytest.raises(GoalConflictError):
+    with pytest.raises(GoalConflictError, match="^1 brand goals conflict, among them: "):
         cleaning.assert_no_goal_conflicts(goals)
 
 
