@@ -12,6 +12,9 @@ similarity of at least ``percent`` / 100; a group is what links connect.
 * Then only buckets that still hold several groups give further pairs: each
   member with the neighbours before it that belong elsewhere, unless two bits of
   each signature place already show that the sets differ too much.
+* In larger buckets that still hold several groups, all members of different
+  groups are then compared inside tasks.  Only links that join groups leave a
+  task, so a bucket of unlike texts costs time but no pairs.
 * Links are confirmed on the full sets, which are made again from the texts that
   need it: texts are never shuffled.
 """
@@ -26,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tapline.llm.bitmap import key_filter, passes
-from tapline.llm.components import connected_components
+from tapline.llm.components import EDGES, connected_components
 from tapline.llm.scratch import Scratch
 from tapline.llm.superminhash import signatures
 from tapline.llm.words import mix, shingle_sets, text_chunks
@@ -35,7 +38,7 @@ from tapline.llm.words import mix, shingle_sets, text_chunks
 BANDS, ROWS = 50, 5
 #: Neighbours that a class is compared with in a bucket; all pairs of buckets up to this size.
 NEIGHBOURS = 16
-#: Classes of a bucket that one task orders.
+#: Classes of a bucket that one task orders, or compares with those of other groups.
 BUCKET_PART = 2000
 
 #: Longs that hold one bit of every place.
@@ -122,7 +125,7 @@ def _shared_buckets(classes: DataFrame) -> DataFrame:
     rows = classes.select("id", "n", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("head")).filter("size > 1")
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BUCKET_PART)).cast("int")
-    return rows.join(shared, "bucket").select("id", "n", "bucket", part.alias("part"), "head")
+    return rows.join(shared, "bucket").select("id", "n", "bucket", part.alias("part"), "size", "head")
 
 
 def _pairs(buckets: DataFrame, neighbours: int, percent: int) -> DataFrame:
@@ -163,6 +166,85 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
     )
 
 
+def _dealt(rooted: DataFrame) -> DataFrame:
+    """Members of buckets with several groups, so that each two of different groups meet in a part.
+
+    Each member is at home in one part of its bucket.  Those outside the
+    bucket's largest group also visit the other parts.
+    """
+    groups = rooted.groupBy("bucket", F.col("member.root").alias("root")).agg(F.count("*").alias("members"))
+    mixed = groups.groupBy("bucket").agg(F.sum("members").alias("size"), F.count("*").alias("groups"), F.max(F.struct("members", "root"))["root"].alias("largest")).filter("groups > 1")
+    parts = F.ceil(F.col("size") / BUCKET_PART).cast("int")
+    rows = rooted.join(mixed, "bucket").select("bucket", "member.*", parts.alias("parts"), (F.col("member.root") == F.col("largest")).alias("main"))
+    rows = rows.withColumn("home", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    visited = F.when(F.col("main"), F.array("home")).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
+    return rows.withColumn("part", F.explode(visited)).select("bucket", "part", "id", "n", "root", "sketch", "main", (F.col("part") == F.col("home")).alias("here"))
+
+
+def _met(part: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows outside the largest group, each with the rows at home that are of other groups and may be linked to it."""
+    ids, root, main, here = (part[name].to_numpy() for name in ("id", "root", "main", "here"))
+    n = part["n"].to_numpy().astype(np.int64)
+    sketch = part["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 2 * PLANE)
+    home = np.flatnonzero(here)
+    residents = sketch[home]
+    for row in np.flatnonzero(~main):
+        differ = residents ^ sketch[row]
+        places = np.bitwise_count(differ[:, :PLANE] | differ[:, PLANE:]).sum(axis=1)
+        alike = np.minimum(n[home], n[row]) * 100 >= np.maximum(n[home], n[row]) * percent
+        once = main[home] | (ids[home] > ids[row])  # two outside the largest group meet in both their homes
+        yield row, home[(root[home] != root[row]) & once & alike & (places <= _most_differing(percent))]
+
+
+def _undecided(percent: int):
+    """The members of a part that may be linked to one of another group."""
+
+    def run(part: pa.Table) -> pa.Table:
+        found = np.zeros(len(part), dtype=bool)
+        for row, others in _met(part, percent):
+            found[others] = True
+            found[row] |= len(others) > 0
+        return part.filter(pa.array(found))
+
+    return run
+
+
+def _joining(percent: int):
+    """Links between the groups of a part by their members' full sets, no more than join them."""
+
+    def run(part: pa.Table) -> pa.Table:
+        ids, group, n = part["id"].to_numpy(), part["root"].to_numpy().copy(), part["n"].to_numpy().astype(np.int64)
+        shingles = part["shingles"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        start = np.cumsum(n) - n
+        links = []
+        for row, others in _met(part, percent):
+            others = others[group[others] != group[row]]
+            if not len(others):
+                continue
+            own = shingles[start[row] : start[row] + n[row]]
+            at = np.cumsum(n[others]) - n[others]
+            theirs = shingles[np.repeat(start[others] - at, n[others]) + np.arange(n[others].sum())]
+            shared = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+            common = np.add.reduceat(shared.astype(np.int64), at)
+            for other in others[common * 100 >= (n[row] + n[others] - common) * percent]:
+                if group[other] != group[row]:
+                    links.append((ids[row], ids[other]))
+                    group[group == group[other]] = group[row]
+        ends = np.array(links, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"node": ends.max(axis=1), "root": ends.min(axis=1)})
+
+    return run
+
+
+def _all_links(rooted: DataFrame, texts: DataFrame, scratch: Scratch, shingle_words: int, percent: int) -> DataFrame:
+    """Edges that join all groups with linked members in a bucket."""
+    dealt = _dealt(rooted)
+    undecided = scratch.keep(dealt.groupBy("bucket", "part").applyInArrow(_undecided(percent), dealt.schema), "undecided")
+    wanted = texts.sparkSession.sparkContext.broadcast(key_filter(undecided.select("id").distinct()))
+    sets = texts.mapInArrow(_sets(shingle_words, wanted), "id long, shingles array<long>").dropDuplicates(["id"])
+    return undecided.join(sets, "id").groupBy("bucket", "part").applyInArrow(_joining(percent), EDGES)
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -189,12 +271,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     best = scratch.keep(first.groupBy("b").agg(F.max(F.struct("met", (-F.col("a")).alias("a"))).alias("best")).select("b", (-F.col("best.a")).alias("a")), "best")
     groups = connected_components(_confirmed(best, texts, shingle_words, percent), scratch, "groups")
 
-    grouped = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", F.struct("id", "n", F.coalesce("root", "id").alias("root"), "sketch").alias("member"))
-    rooted = buckets.select("id", "bucket", "part").join(grouped, "id").drop("id")
+    def with_roots(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+        grouped = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", F.struct("id", "n", F.coalesce("root", "id").alias("root"), "sketch").alias("member"))
+        return buckets.select("id", "bucket", "part").join(grouped, "id").drop("id")
+
+    rooted = with_roots(buckets, groups)
     mixed = rooted.groupBy("bucket").agg(F.min("member.root").alias("least"), F.max("member.root").alias("most"), F.min("member").alias("head")).filter("least != most")
     open_pairs = _pairs(rooted.join(mixed, "bucket"), NEIGHBOURS, percent).join(best, ["a", "b"], "left_anti")
     more = _confirmed(scratch.keep(open_pairs, "open"), texts, shingle_words, percent)
-    groups = connected_components(groups.unionByName(more), scratch, "all-groups")
+    groups = connected_components(groups.unionByName(more), scratch, "more-groups")
+
+    large = with_roots(buckets.filter(F.col("size") > NEIGHBOURS + 1), groups)  # neighbours are all there is in the others
+    rest = _all_links(large, texts, scratch, shingle_words, percent)
+    groups = connected_components(groups.unionByName(rest), scratch, "all-groups")
 
     found = members.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         F.col("id").alias(id_column),
@@ -202,5 +291,5 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.coalesce("root", "first").alias("component_id"),
     )
     result = scratch.keep(found.withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))), "result")
-    scratch.drop("members", "classes", "buckets", "best", "open")
+    scratch.drop("members", "classes", "buckets", "best", "open", "undecided")
     return result

@@ -46,6 +46,21 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_copies_edited_independently_join_an_original_among_them(spark):
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(300)]
+    rows = []
+    for i in range(1001):
+        words = list(original)
+        for block in range(8 if i != 500 else 0):  # each edit changes five shingles
+            words[block * 36 + rng.randrange(5, 31)] = f"n{i}-{block}"
+        rows.append((i, " ".join(words)))
+    sets = [shingles(text) for _, text in rows]
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert all(alike(i, 500) >= 0.75 for i in range(1001)) and max(alike(*rng.sample(range(500), 2)) for _ in range(2000)) < 0.75
+    assert near_duplicates(spark.createDataFrame(rows, TEXTS)).filter("component_id = 0").count() == 1001
+
+
 def test_empty_tables_and_missing_ids_give_defined_results(spark):
     empty = spark.createDataFrame([], TEXTS)
     questions = spark.createDataFrame([], "item_id long, text string")
