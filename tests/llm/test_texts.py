@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapline.llm import byte_bpe, chat, quality, url_filter, warc
 from tapline.llm.jobs import rank_file
-from tapline.llm.licenses import scan_licences
+from tapline.llm.licenses import full_texts, scan_licences
 from tapline.llm.token_files import count_tokens
 
 
@@ -129,3 +129,22 @@ def test_files_inherit_the_nearest_licence(spark):
     found = {r.path: (r.licence, r.inherited_from) for r in scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
     assert found["r/a/b/x.py"] == ("GPL-3.0", "r/a") and found["r/c/y.py"] == ("MIT", "r")
     assert found["r/a/z.py"] == ("Apache-2.0", None) and found["s/x.py"] == (None, None)
+
+
+def test_full_licence_texts_headers_and_spdx_lines_are_known(spark):
+    holder = "Copyright (c) 2021 Some Body and others\n\n"
+    files = [(f"{licence}/LICENSE", holder + text, licence) for licence, text in full_texts().items()]
+    gnu = """/*
+ * Frobnicator is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */
+int main;"""
+    mozilla = "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed with this\n# file, You can obtain one at https://mozilla.org/MPL/2.0/.\n"
+    files += [("a.c", gnu, "GPL-3.0"), ("b.py", mozilla, "MPL-2.0"), ("c.js", "// SPDX-License-Identifier: MIT\nx", "MIT")]
+    files += [("d.c", "/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"), ("e.c", "// SPDX-License-Identifier: Zlib", None)]
+    if os.path.isdir(system := "/usr/share/common-licenses"):
+        files += [(f"system/{name}/COPYING", open(f"{system}/{name}").read(), licence) for name, licence in (("BSD", "BSD-3-Clause"), ("GPL-2", "GPL-2.0"), ("LGPL-3", "LGPL-3.0"))]
+    found = {r.path: r.licence for r in scan_licences(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()}
+    assert found == {path: licence for path, _, licence in files}
