@@ -2,8 +2,9 @@
 
 Texts become templates: numbers, units and names turn into typed placeholders,
 all other words count as written, without case and outer punctuation.  Windows
-of template words are joined by hash.  A match only stands if its placeholders
-are filled consistently: what was equal in the question is equal in the
+of template words are joined by hash, and so are windows of the words as written,
+which find what was copied however many numbers it has.  A match only stands if
+its placeholders are filled consistently: what was equal in the question is equal in the
 document, and what was different is different.
 """
 
@@ -25,7 +26,7 @@ year years cent cents dollar dollars euro euros percent degree degrees meter met
 NUMBERS = """one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen
 nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million half twice double triple""".split()
 
-#: Words of a window, and how many of them at least are no placeholders.
+#: Words of a window, and how many of them at least are no placeholders if others may stand in their place.
 WINDOW, LITERAL = 8, 4
 #: Questions with fewer words can't be told from ordinary text.
 SHORTEST = 5
@@ -43,8 +44,8 @@ def _listed(words: list[str]) -> np.ndarray:
     return word_hashes(data, begin, length)
 
 
-def _template(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's first byte, length, template hash and whether it is a placeholder; the first word of each text."""
+def _template(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's first byte, length, hash, template hash and whether it is a placeholder; the first word of each text."""
     begin, length, _ = word_spans(data, starts)
     end = begin + length
     places = np.arange(len(data))
@@ -64,46 +65,54 @@ def _template(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     unit = ~number & np.isin(hashes, _listed(UNITS))
     name = ~number & ~unit & capital & ~opens
     template = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], hashes)
-    return first, last - first, template, number | unit | name, np.searchsorted(first, starts)
+    return first, last - first, hashes, template, number | unit | name, np.searchsorted(first, starts)
 
 
 def _windows(sizes: list[int], wanted=None, whole: bool = False):
-    """Template windows of the given sizes; only those in the filter ``wanted``, or those of questions (``whole``)."""
+    """Windows of the given sizes; only those in the filter ``wanted``, or those of questions (``whole``).
+
+    A window with placeholders also comes as written, then without ``slots``.
+    One without placeholders is the same either way.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for row, _, data, starts in text_chunks(batch.column(1)):
-                first, length, template, placeholder, words = _template(data, starts)
+                first, length, written, template, placeholder, words = _template(data, starts)
                 owner = np.repeat(np.arange(len(starts) - 1), np.diff(words))
                 left = words[1:][owner] - np.arange(len(template))
                 literals = np.concatenate([[0], np.cumsum(~placeholder)])
-                running = np.zeros(len(template), dtype=np.uint64)
+                running = np.zeros((2, len(template)), dtype=np.uint64)
                 for size in range(1, min(max(sizes, default=0), len(template)) + 1):
                     count = len(template) - size + 1
-                    running = mix(running[:count] * _ODD + template[size - 1 :])
+                    running = [mix(so_far[:count] * _ODD + hashes[size - 1 :]) for so_far, hashes in zip(running, (template, written))]
                     if size not in sizes:
                         continue
-                    found = (left[:count] >= size) & (literals[size:] - literals[:count] >= min(LITERAL, size - 1))
+                    inside = left[:count] >= size
                     if whole:  # a question shorter than a window is one window
-                        found &= np.diff(words)[owner[:count]] >= WINDOW if size == WINDOW else np.diff(words)[owner[:count]] == size
-                    if wanted is not None:
-                        found &= passes(wanted.value, running)
-                    at = np.flatnonzero(found)
-                    slots = [
-                        [data[first[i] : first[i] + length[i]].tobytes().decode(errors="replace").lower() for i in range(a, a + size) if placeholder[i]]
-                        for a in at
-                    ]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(ids[row + owner[at]], pa.int64()),
-                            pa.array(running[at].view(np.int64)),
-                            pa.array((at - words[owner[at]]).astype(np.int32)),
-                            pa.array(np.full(len(at), size, dtype=np.int32)),
-                            pa.array(slots, pa.list_(pa.string())),
-                        ],
-                        names=["id", "window", "at", "size", "slots"],
-                    )
+                        inside &= np.diff(words)[owner[:count]] >= WINDOW if size == WINDOW else np.diff(words)[owner[:count]] == size
+                    literal = literals[size:] - literals[:count]
+                    for keys, fits, slotted in ((running[0], literal >= min(LITERAL, size - 1), True), (running[1], literal < size, False)):
+                        at = np.flatnonzero(inside & fits)
+                        if wanted is not None:
+                            at = at[passes(wanted.value, keys[at])]
+                        slots = [
+                            [data[first[i] : first[i] + length[i]].tobytes().decode(errors="replace").lower() for i in range(a, a + size) if placeholder[i]]
+                            if slotted
+                            else None
+                            for a in at
+                        ]
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                pa.array(ids[row + owner[at]], pa.int64()),
+                                pa.array(keys[at].view(np.int64)),
+                                pa.array((at - words[owner[at]]).astype(np.int32)),
+                                pa.array(np.full(len(at), size, dtype=np.int32)),
+                                pa.array(slots, pa.list_(pa.string())),
+                            ],
+                            names=["id", "window", "at", "size", "slots"],
+                        )
 
     return run
 
@@ -130,7 +139,8 @@ def find_leaks(docs: DataFrame, questions: DataFrame, id_column: str = "doc_id",
     of_questions = asked.mapInArrow(_windows(sizes, whole=True), _WINDOWS).select(F.col("id").alias("item_id"), "window", F.col("at").alias("item_at"), "size", F.col("slots").alias("item_slots"))
     wanted = spark.sparkContext.broadcast(key_filter(of_questions.select("window")))
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).filter("id is not null")
-    lengths = of_questions.groupBy("item_id").agg(F.max(F.col("item_at") + F.col("size")).alias("words"))
+    end = F.col("item_at") + F.col("size")
+    lengths = of_questions.groupBy("item_id").agg(F.coalesce(F.max(F.when(F.col("item_slots").isNotNull(), end)), F.max(end)).alias("words"))
     pair = lambda asked, found: F.struct(asked.alias("asked"), found.alias("found"))
     run = ["id", "item_id", "shift"]
     return (
@@ -146,7 +156,7 @@ def find_leaks(docs: DataFrame, questions: DataFrame, id_column: str = "doc_id",
         .groupBy("id", "item_id")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("found"))
         .join(lengths, "item_id")
-        .select(F.col("id").alias(id_column), "item_id", (F.col("found") / F.col("words")).alias("share"))
+        .select(F.col("id").alias(id_column), "item_id", F.least(F.col("found") / F.col("words"), F.lit(1.0)).alias("share"))
         .filter(F.col("share") >= least_share)
     )
 

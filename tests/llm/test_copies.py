@@ -122,3 +122,10 @@ def test_questions_are_found_with_other_numbers_and_names(spark):
     questions = spark.createDataFrame([(7, asked), (8, "too short"), (9, None)], "item_id long, text string")
     found = {r.doc_id: (r.item_ids, r.contaminated) for r in mark_leaks(spark.createDataFrame(list(docs.items()), TEXTS), questions).collect()}
     assert found == {i: ([7], True) if i < 3 else ([], False) for i in docs}
+
+
+def test_copied_questions_are_found_whatever_their_words(spark):
+    asked = {1: "What is 12 times 7?", 2: "Which planet is the largest?", 3: "Add 3 4 5 6 7 8 9 10 and 11."}
+    docs = [(1, "So: what is 12 times 7? 84."), (2, "Quiz Which planet is the largest? Jupiter"), (3, f"Task {asked[3]}"), (4, "What is 13 times 8? Add 4 5 6 7 8 9 10 11 and 12.")]
+    found = mark_leaks(spark.createDataFrame(docs, TEXTS), spark.createDataFrame(list(asked.items()), "item_id long, text string")).collect()
+    assert {r.doc_id: r.item_ids for r in found} == {1: [1], 2: [2], 3: [3], 4: []}
