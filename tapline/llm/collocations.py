@@ -204,15 +204,11 @@ def mine_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
     words = [f"w{i}" for i in range(max_words)]
     edges = texts.mapInArrow(_edges(max_words, clashes, key_bits, wanted), f"{' long, '.join(words)} long, n long").groupBy(*words).agg(F.sum("n").alias("n"))
 
-    def phrases(size: int) -> DataFrame:
-        """Frequent phrases of a size, by the flow through their node."""
-        counted = edges if size == max_words else edges.groupBy(*words[:size]).agg(F.sum("n").alias("n"))
-        return counted.filter((F.col("n") >= min_count) & (F.col(words[size - 1]) != 0)).select(F.array(*words[:size]).alias("phrase"), "n")
-
-    flows = phrases(max_words)
-    for size in range(1, max_words):
-        flows = flows.unionByName(phrases(size))
-    flows = scratch.keep(flows, "flows")
+    # An edge counts toward the node it leaves, toward that node's first words, and alone if it is frequent.
+    phrase = lambda size: F.struct(*(F.col(word) if i < size else F.lit(0).cast("long").alias(word) for i, word in enumerate(words)), "n")
+    counts = [F.when((F.col(words[size - 1]) != 0) & (F.lit(size < max_words) | (F.col("n") >= min_count)), phrase(size)) for size in range(1, max_words + 1)]
+    counted = edges.select(F.inline(F.array_compact(F.array(*counts)))).groupBy(*words).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    flows = scratch.keep(counted.select(F.array_remove(F.array(*words), 0).alias("phrase"), "n"), "flows")
 
     longer = flows.filter(F.size("phrase") > 2)
     inner = [F.slice("phrase", start, F.size("phrase") - 1) for start in (1, 2)]
