@@ -9,7 +9,8 @@ Only edges are therefore counted in the texts; all shorter counts follow.
 
 Words are counted first, to name the 64-bit keys that stand for them and to
 leave out rare words: a phrase can't be more frequent than its words.  If two
-words share a key, both get others.
+words share a key, both get others.  The most frequent words are written as
+small numbers, which take less room in shuffles.
 
 Nodes that always follow each other are compacted to passages, which shows where
 a phrase is part of a longer fixed expression.
@@ -35,6 +36,11 @@ KINDS = np.zeros(256, dtype=np.uint8)
 KINDS[[0x20, 0x09]] = SPACE
 KINDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = BREAK
 
+#: Words that get a small number in place of their key, from 1 on.
+NUMBERED = 1 << 16
+#: Bytes of text that are worked on at once.
+RUN = 1 << 20
+
 _VOCABULARY = "lang string, word string, key long, n long"
 
 
@@ -60,7 +66,7 @@ def _tokens(data: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray,
 def _key(lang: str, word: bytes, taken: frozenset[int]) -> int:
     """Another key for a word whose first one stands for several."""
     key, n = None, 0
-    while key is None or key in taken:
+    while key is None or key in taken or 0 <= key <= NUMBERED:
         n += 1
         key = int.from_bytes(hashlib.blake2b(f"{n}:{lang}:".encode() + word, digest_size=8).digest(), "little", signed=True)
     return key
@@ -72,7 +78,7 @@ def _texts(batches: Iterator[pa.RecordBatch], clashes: frozenset[int], key_bits:
         langs = batch.column(0).dictionary_encode()
         names, lang_of = langs.dictionary.to_pylist(), langs.indices.to_numpy()
         seeds = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") for name in names], dtype=np.uint64)
-        for first, last, data, starts in text_chunks(batch.column(1)):
+        for first, last, data, starts in text_chunks(batch.column(1), RUN):
             words, codes, pieces, text = _tokens(data, starts)
             if not len(codes):
                 continue
@@ -82,7 +88,7 @@ def _texts(batches: Iterator[pa.RecordBatch], clashes: frozenset[int], key_bits:
             pairs, pair = np.unique(lang.astype(np.int64) * len(words) + codes, return_inverse=True)
             lang, word = np.divmod(pairs, len(words))
             keys = (mix(hashes[word] ^ seeds[lang]) >> np.uint64(64 - key_bits)).view(np.int64)
-            for i in np.flatnonzero(np.isin(keys, list(clashes))) if clashes else ():
+            for i in np.flatnonzero(np.isin(keys, list(clashes)) | (keys >= 0) & (keys <= NUMBERED)):
                 keys[i] = _key(names[lang[i]], words[word[i]].as_py(), clashes)
             yield names, words, lang, word, keys, pair, pieces
 
@@ -98,12 +104,21 @@ def _counted(clashes: frozenset[int], key_bits: int) -> Callable:
     return run
 
 
-def _edges(max_words: int, clashes: frozenset[int], key_bits: int, wanted) -> Callable:
+def _numbered(keys: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The keys, or the numbers of those in ``common``, whose rows are keys in order and their numbers."""
+    if not common.shape[1]:
+        return keys
+    at = np.minimum(np.searchsorted(common[0], keys), common.shape[1] - 1)
+    return np.where(common[0][at] == keys, common[1][at], keys)
+
+
+def _edges(max_words: int, clashes: frozenset[int], key_bits: int, known_words) -> Callable:
     """The distinct edges of each run of texts: the words from each one on, 0 for those beyond the piece or rare ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, common = known_words.value
         for _, _, _, _, keys, pair, pieces in _texts(batches, clashes, key_bits):
-            frequent = passes(wanted.value, keys)
+            frequent = passes(wanted, keys)
             ids = np.where(frequent, np.arange(1, len(keys) + 1), 0)[pair]
             window, here = [ids], ids > 0
             for n in range(1, max_words):
@@ -117,7 +132,7 @@ def _edges(max_words: int, clashes: frozenset[int], key_bits: int, wanted) -> Ca
                 packed = np.unique(packed * (len(keys) + 1) + following, return_inverse=True)[1]
             _, at, count = np.unique(packed, return_index=True, return_counts=True)
             known = ids[at] > 0
-            named = np.concatenate([[0], keys])
+            named = np.concatenate([[0], _numbered(keys, common)])
             columns = [pa.array(named[following[at[known]]]) for following in window]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(count[known])], names=[*(f"w{i}" for i in range(max_words)), "n"])
 
@@ -126,7 +141,7 @@ def _edges(max_words: int, clashes: frozenset[int], key_bits: int, wanted) -> Ca
 
 def _vocabulary(texts: DataFrame, scratch: Scratch, key_bits: int) -> tuple[DataFrame, frozenset[int]]:
     """How often each word occurs, with a key of its own; the keys that several words would have had."""
-    clashes: frozenset[int] = frozenset({0})
+    clashes: frozenset[int] = frozenset()
     while True:
         counted = texts.mapInArrow(_counted(clashes, key_bits), _VOCABULARY).groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
         vocabulary = scratch.keep(counted, f"vocabulary-{len(clashes)}")
@@ -200,9 +215,15 @@ def mine_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_column).cast("string").alias("text"))
     vocabulary, clashes = _vocabulary(texts, scratch, key_bits)
     frequent = vocabulary.filter(F.col("n") >= min_count)
-    wanted = texts.sparkSession.sparkContext.broadcast(key_filter(frequent.select("key")))
+    spark = texts.sparkSession
+    common = frequent.orderBy(F.col("n").desc(), "key").limit(NUMBERED).select("key").toArrow()["key"].to_numpy()
+    order = np.argsort(common)
+    numbers = np.stack([common[order], order + 1])
+    known_words = spark.sparkContext.broadcast((key_filter(frequent.select("key")), numbers))
+    small = spark.createDataFrame(pa.table({"key": numbers[0], "number": numbers[1]}))
+    frequent = frequent.join(F.broadcast(small), "key", "left").select("lang", "word", F.coalesce("number", "key").alias("key"))
     words = [f"w{i}" for i in range(max_words)]
-    edges = texts.mapInArrow(_edges(max_words, clashes, key_bits, wanted), f"{' long, '.join(words)} long, n long").groupBy(*words).agg(F.sum("n").alias("n"))
+    edges = texts.mapInArrow(_edges(max_words, clashes, key_bits, known_words), f"{' long, '.join(words)} long, n long").groupBy(*words).agg(F.sum("n").alias("n"))
 
     # An edge counts toward the node it leaves, toward that node's first words, and alone if it is frequent.
     phrase = lambda size: F.struct(*(F.col(word) if i < size else F.lit(0).cast("long").alias(word) for i, word in enumerate(words)), "n")
