@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tapline.llm import byte_bpe, collocations, decontamination, line_dedup, near_dedup, quality, url_filter, warc
+from tapline.llm import byte_bpe, collocations, decontamination, line_dedup, near_dedup, quality, url_filter, vector_dedup, warc
 from tapline.llm.scratch import Scratch
 
 #: The rank file among the tokenizer files that the environment variable TOKENIZER_DIR names.
@@ -86,3 +86,8 @@ def run_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def run_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's fixed expressions, to be treated as one term."""
     return collocations.mine_collocations(_table(spark, folder, "documents"))
+
+
+def run_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's group of near copies, to keep one of each."""
+    return vector_dedup.near_vectors(_table(spark, folder, "embeddings"))
