@@ -13,6 +13,7 @@ from tapline.operators.enrichment import GOAL_KEY_CARRIED
 from tapline.operators.dimensions import (
     CALENDAR_END,
     CALENDAR_START,
+    UNKNOWN,
     UNKNOWN_GOAL_KEY,
     brand_key,
     customer_key,
@@ -89,3 +90,23 @@ def fact_sales_rejects(flat: DataFrame, start: dt.date = CALENDAR_START, end: dt
     """Flat rows the fact leaves out, with the first reason that applies."""
     reasoned = flat.withColumn("reason", reject_reason(start, end))
     return reasoned.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
+def described_fact(
+    fact: DataFrame, customer: DataFrame, address: DataFrame, brand: DataFrame, material: DataFrame, goal: DataFrame
+) -> DataFrame:
+    """The sales fact with the attributes of its members in place of their keys.
+
+    A customer without a postal key has no address to join, so such customers
+    never meet on one key.  The unknown goal member gives a NULL goal.
+    """
+    known_goal = goal.filter(F.col("sk_goal") != UNKNOWN_GOAL_KEY).select("sk_goal", "goal")
+    place = lambda name: F.coalesce(name, F.lit(UNKNOWN)).alias(name)
+    placed = customer.join(address.drop("sk_address"), "zip_code", "left").select(
+        "sk_customer", "customer_id", "zip_code", place("city"), place("state")
+    )
+    joined = fact.join(placed, "sk_customer").join(brand, "sk_brand").join(material, "sk_material").join(known_goal, "sk_goal", "left")
+    return joined.select(
+        "customer_id", "zip_code", "city", "state", "brand_id", "brand_desc", "date",
+        "material_id", "b2b_status", "material_packaging", "material_type", "goal", "amount",
+    )

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapline.operators import analytics, approx, cleaning, reports
+from tapline.operators import analytics, approx, cleaning, forecast, goal_matching, places, reports
 from tapline.plans.model import FLAT_TABLE, SalesModel
-from tapline.plans import incremental, staging
+from tapline.plans import incremental, landing_model, ledger, postal_refresh, staging
 from tapline.plans.refined import build_refined_model
 from tapline.sources import landing as landing_source
 from tapline.sources import workbook
+from tapline.sources.lookup_service import answers_from
 from tapline.sources.store import TableStore
+from tapline.sources.tables import read_parquet_table
 
 
 def _model(spark: SparkSession, folder: str) -> SalesModel:
@@ -252,6 +254,28 @@ def run_material_type_sales_by_year(spark: SparkSession, folder: str) -> DataFra
     return reports.material_type_sales_by_year(model.fact_exact(), model.dim_material())
 
 
+# -- places, goals and forecasts ----------------------------------------------
+
+
+def run_customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    model = _model(spark, folder)
+    return places.customer_address_history(model.typed_sales(), model.calendar_start, model.calendar_end)
+
+
+def run_sales_location_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    model = _model(spark, folder)
+    return places.sales_location_backfill(model.typed_sales(), model.lookup, model.calendar_start, model.calendar_end)
+
+
+def run_goal_match_repair(spark: SparkSession, folder: str) -> DataFrame:
+    model = _model(spark, folder)
+    return goal_matching.goal_match_repair(model.typed_sales(), model.goal_members, model.calendar_start, model.calendar_end)
+
+
+def run_customer_quarter_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.customer_quarter_forecast(_model(spark, folder).typed_sales())
+
+
 # -- approximate -------------------------------------------------------------
 
 
@@ -316,3 +340,24 @@ def run_postal_lookup_cache_upsert(spark: SparkSession, folder: str) -> DataFram
 def run_incremental_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     model = _first_load(spark, folder)
     return incremental.stage_in_two_runs(model.store, model.inputs.landing)
+
+
+def run_brand_month_postings(spark: SparkSession, folder: str) -> DataFrame:
+    model = _first_load(spark, folder)
+    ledger.post_months(model.store, model.typed_sales(), model.calendar_start, model.calendar_end)
+    return ledger.posted_ledger(model.store)
+
+
+# -- lookup service and the model from the landing folder ---------------------
+
+
+def run_postal_lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    model = _first_load(spark, folder)
+    service = answers_from(read_parquet_table(spark, folder, "postal_service"))
+    return postal_refresh.refresh_lookup(model.store, model.inputs.sales, model.inputs.responses, service)
+
+
+def run_landing_model_build(spark: SparkSession, folder: str) -> DataFrame:
+    model = _first_load(spark, folder)
+    service = answers_from(read_parquet_table(spark, folder, "postal_service"))
+    return landing_model.build_from_landing(model.store, model.inputs.landing, service)

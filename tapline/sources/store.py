@@ -18,6 +18,18 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    ByteType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    NullType,
+    ShortType,
+    StructType,
+)
 
 ROOT_SETTING = "tapline.warehouse.dir"
 #: Ends the name of the empty file that marks a version as complete.
@@ -44,6 +56,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def typed(df: DataFrame, schema: StructType, name: str) -> DataFrame:
+    """``df`` in the columns of ``schema``; an error if names differ or types don't fit."""
+    missing = [c for c in schema.names if c not in df.columns]
+    extra = [c for c in df.columns if c not in schema.names]
+    if missing or extra:
+        raise ValueError(f"columns differ from {name}: missing {missing}, extra {extra}")
+    wrong = [f.name for f in schema.fields if not _fits(df.schema[f.name].dataType, f.dataType)]
+    if wrong:
+        raise TypeError(f"types differ from {name}: {wrong}")
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _fits(given: DataType, declared: DataType) -> bool:
+    """Whether every value of one type is a value of the other."""
+    wider = {ByteType: 1, ShortType: 2, IntegerType: 3, LongType: 4}
+    if type(given) in wider and type(declared) in wider:
+        return wider[type(given)] <= wider[type(declared)]
+    if isinstance(given, DecimalType) and isinstance(declared, DecimalType):
+        return given.scale <= declared.scale and given.precision - given.scale <= declared.precision - declared.scale
+    return given == declared or isinstance(given, NullType) or isinstance(given, FloatType) and isinstance(declared, DoubleType)
+
+
 class TableStore:
     """A set of layered Parquet tables under one root folder."""
 
@@ -112,16 +146,19 @@ class TableStore:
     def insert_by_name(self, df: DataFrame, name: str) -> None:
         """Append ``df`` to an existing table, matching columns by name.
 
-        Columns are cast to the table's declared types; a column the table
-        lacks, or a table column ``df`` lacks, is an error.
+        A column that one side lacks, or whose type doesn't fit the table's, is an error.
+        """
+        self.append(typed(df, self.read(name).schema, name), name)
+
+    def insert_partitions(self, df: DataFrame, name: str, ddl: str, partition_by: list[str]) -> DataFrame:
+        """Write ``df`` as partitions of a table with declared columns; return the rows of these partitions.
+
+        Other partitions stay.  Columns are matched by name; one that is missing,
+        unknown or of a type that doesn't fit is an error, and nothing is written.
         """
-        target = self.read(name).schema
-        missing = [f.name for f in target.fields if f.name not in df.columns]
-        extra = [c for c in df.columns if c not in target.fieldNames()]
-        if missing or extra:
-            raise ValueError(f"columns differ from {name}: missing {missing}, extra {extra}")
-        typed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in target.fields])
-        self.append(typed, name)
+        staged = self.overwrite(typed(df, StructType.fromDDL(ddl), name), f"{name}_staged")
+        self.overwrite_partitions(staged, name, partition_by)
+        return staged
 
     def create_if_absent(self, name: str, ddl: str) -> None:
         """Create an empty table with declared column types when it is missing."""

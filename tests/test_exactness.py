@@ -27,8 +27,7 @@ def test_a_line_break_after_the_digits_is_no_number(spark):
 def test_a_cell_that_does_not_convert_is_null(value):
     rows, problem = decode_workbook(make_workbook([header_row(), (2, [("n", value)]), (3, [("n", "5")])], shared=[]))
     assert problem is None
-    assert rows[-1]["customer_id"] == 5
-    assert all(row["customer_id"] is None for row in rows[:-1])
+    assert [(row["row_num"], row["customer_id"]) for row in rows] == [(2, None), (3, 5)]
 
 
 def test_a_damaged_part_makes_the_file_unreadable():
