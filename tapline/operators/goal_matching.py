@@ -8,7 +8,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline.functions.numbers import MONEY
@@ -24,9 +24,13 @@ def plain_name(name: str) -> str:
     return unicodedata.normalize("NFC", name.strip(" ")).lower()
 
 
-@F.pandas_udf("string")
-def plain_names(names: pd.Series) -> pd.Series:
-    return names.map(plain_name, na_action="ignore")
+def plain_names(column: str) -> Column:
+    """The plain names of a column, NULL for NULL."""
+
+    def plain(names: pd.Series) -> pd.Series:
+        return names.map(plain_name, na_action="ignore")
+
+    return F.pandas_udf(plain, "string")(column)
 
 
 def goal_match_repair(typed: DataFrame, goals: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:

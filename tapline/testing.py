@@ -6,7 +6,7 @@ import datetime as dt
 import decimal
 import math
 
-INPUT_TABLES = ("sales_rows", "brand_goals", "postal_responses", "landing_files")
+INPUT_TABLES = ("sales_rows", "brand_goals", "postal_responses", "postal_service", "landing_files")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
