@@ -18,11 +18,11 @@ import codecs
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
@@ -30,8 +30,8 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 #: How the vocabularies' texts are cut into pieces; no token reaches over a cut.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: States, pairs of tokens and pieces that are remembered at a time, to be found anew after that: about 150 MB.
-STATES, PAIRS, PIECES = 50_000, 500_000, 300_000
+#: States, pairs of tokens and pieces that are remembered at a time, to be found anew after that: about 90 MB.
+STATES, PAIRS, PIECES = 25_000, 300_000, 150_000
 #: Stands for the token before the first; ids are smaller, and fit into 20 bits.
 NOTHING = (1 << 20) - 1
 _SHORTEST = (3, 2, 1)
@@ -234,16 +234,29 @@ def _encoder(content: bytes) -> Pieces:
     return Pieces(Transducer(parse_ranks(content)))
 
 
+class Vocabulary:
+    """The bytes of all tokens in one array, to gather those of many ids at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        self.length = np.array([len(token) for token in tokens], dtype=np.int64)
+        self.start = np.cumsum(self.length) - self.length
+
+    def join(self, ids: np.ndarray) -> bytes:
+        length = self.length[ids]
+        ends = np.cumsum(length)
+        return self.bytes[np.repeat(self.start[ids] - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
+
+
 @lru_cache(maxsize=2)
-def _vocabulary(content: bytes) -> list[bytes]:
-    ranks = parse_ranks(content)
-    tokens = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    return tokens
+def _vocabulary(content: bytes) -> Vocabulary:
+    return Vocabulary(parse_ranks(content))
 
 
-def decode_stream(ids: Iterable[int], tokens: list[bytes], block: int = 1 << 16) -> Iterator[str]:
+def decode_stream(ids: np.ndarray, tokens: Vocabulary, block: int = 1 << 16) -> Iterator[str]:
     """The text of a token stream, given out as its characters complete.
 
     A character may be spread over tokens: an incremental UTF-8 decoder holds
@@ -251,9 +264,8 @@ def decode_stream(ids: Iterable[int], tokens: list[bytes], block: int = 1 << 16)
     no encoded text has, become U+FFFD.
     """
     decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
-    ids = iter(ids)
-    while part := list(islice(ids, block)):
-        yield decoder.decode(b"".join(map(tokens.__getitem__, part)))
+    for first in range(0, len(ids), block):
+        yield decoder.decode(tokens.join(ids[first : first + block]))
     yield decoder.decode(b"", final=True)
 
 
@@ -300,6 +312,8 @@ def decode_texts(df: DataFrame, rank_file: str, tokens_column: str = "tokens", t
 
     def convert(rows: pa.Array) -> pa.Array:
         tokens = _vocabulary(content.value)
-        return pa.array(("".join(decode_stream(ids or (), tokens)) for ids in rows.to_pylist()), pa.string())
+        ids = rows.flatten().to_numpy()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy()).tolist()
+        return pa.array(("".join(decode_stream(ids[first:last], tokens)) for first, last in zip([0, *ends], ends)), pa.string())
 
     return _mapped(df, tokens_column, text_column, StringType(), convert)

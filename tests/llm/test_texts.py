@@ -29,8 +29,8 @@ def test_tokens_equal_those_of_the_library_and_decode_to_the_text(spark):
 
 
 def test_a_character_over_two_tokens_comes_out_whole():
-    tokens = [b"a\xe6", b"\xbc", b"\xa2b"]
-    assert [part for part in byte_bpe.decode_stream([0, 1, 2], tokens, block=1) if part] == ["a", "漢b"]
+    tokens = byte_bpe.Vocabulary({b"a\xe6": 0, b"\xbc": 1, b"\xa2b": 2})
+    assert [part for part in byte_bpe.decode_stream(np.arange(3), tokens, block=1) if part] == ["a", "漢b"]
 
 
 def test_most_errors_is_the_exact_binomial_bound(spark):
