@@ -36,15 +36,15 @@ def post_months(store: TableStore, typed: DataFrame, start: dt.date = CALENDAR_S
     again.  Posted months are never written again, whatever the sales say now.
     """
     postings = month_postings(typed, start, end)
-    if store.exists(POSTED_TABLE):
-        postings = postings.join(store.read(POSTED_TABLE).select("posting"), "posting", "left_anti")
-    months = store.insert_partitions(postings, LEDGER_TABLE, LEDGER_DDL, ["posting"]).select("posting", "load_month").distinct()
+    open_only = lambda rows: rows.join(store.read(POSTED_TABLE, POSTED_DDL).select("posting"), "posting", "left_anti") if store.exists(POSTED_TABLE) else rows
+    store.insert_partitions(open_only(postings), LEDGER_TABLE, LEDGER_DDL, ["posting"])
+    months = open_only(store.read(LEDGER_TABLE, LEDGER_DDL)).select("posting", "load_month").distinct()
     store.insert_partitions(months, POSTED_TABLE, POSTED_DDL, ["posting"])
 
 
 def posted_ledger(store: TableStore) -> DataFrame:
     """The ledger, each row with what a report drawn after its load showed for the sale month."""
-    posted = store.read(LEDGER_TABLE).join(store.read(POSTED_TABLE).select("posting"), "posting", "left_semi")
+    posted = store.read(LEDGER_TABLE, LEDGER_DDL).join(store.read(POSTED_TABLE, POSTED_DDL).select("posting"), "posting", "left_semi")
     so_far = F.sum("posted_amount").over(Window.partitionBy("brand_id", "sale_month").orderBy("load_month"))
     return posted.withColumn("reported_amount", so_far.cast("double")).select(
         "load_month", "sale_month", "brand_id", "lines", F.col("posted_amount").cast("double").alias("posted_amount"), "reported_amount"

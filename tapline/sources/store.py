@@ -110,8 +110,10 @@ class TableStore:
             return False
         return True
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, ddl: str | None = None) -> DataFrame:
+        """The stored rows; with declared columns also of a table that was written without rows."""
+        reader = self.spark.read.schema(ddl) if ddl else self.spark.read
+        return reader.parquet(self.path(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table's rows and schema with ``df``; return the stored rows.
@@ -150,15 +152,13 @@ class TableStore:
         """
         self.append(typed(df, self.read(name).schema, name), name)
 
-    def insert_partitions(self, df: DataFrame, name: str, ddl: str, partition_by: list[str]) -> DataFrame:
-        """Write ``df`` as partitions of a table with declared columns; return the rows of these partitions.
+    def insert_partitions(self, df: DataFrame, name: str, ddl: str, partition_by: list[str]) -> None:
+        """Write ``df`` as partitions of a table with declared columns; other partitions stay.
 
-        Other partitions stay.  Columns are matched by name; one that is missing,
-        unknown or of a type that doesn't fit is an error, and nothing is written.
+        Columns are matched by name; one that is missing, unknown or of a type
+        that doesn't fit is an error, and nothing is written.
         """
-        staged = self.overwrite(typed(df, StructType.fromDDL(ddl), name), f"{name}_staged")
-        self.overwrite_partitions(staged, name, partition_by)
-        return staged
+        self.overwrite_partitions(typed(df, StructType.fromDDL(ddl), name), name, partition_by)
 
     def create_if_absent(self, name: str, ddl: str) -> None:
         """Create an empty table with declared column types when it is missing."""

@@ -56,6 +56,36 @@ def test_two_batches_equal_one_load_and_rerun_changes_nothing(spark, store):
     assert as_set(incremental.compact_fact(store)) == merged
 
 
+def test_new_members_are_added_and_untouched_months_keep_their_files(spark, store):
+    model = make_model(spark, store)
+    split = F.col("loaded_at") < F.lit(incremental.SECOND_BATCH_FROM)
+    incremental.merge_fact_batch(model, model.inputs.sales.filter(split))
+    incremental.compact_fact(store)
+    files = lambda: set(store.read(incremental.FACT_BY_MONTH).inputFiles())
+    before = files()
+    members = {name: stored(incremental.stored_members(store, name)) for name in incremental.DIMENSIONS}
+    later = model.inputs.sales.filter(~split & (F.col("source_file") == "late.xlsx")).withColumn("customer_id", F.lit(999).cast("long"))
+    incremental.merge_fact_batch(model, later)  # one line, in May
+    incremental.compact_fact(store)
+    assert {f for f in before if "month=202312" in f} == {f for f in files() if "month=202312" in f} != set()
+    assert not {f for f in before if "month=202305" in f} & files()
+    after = {name: stored(incremental.stored_members(store, name)) for name in incremental.DIMENSIONS}
+    assert [r[1:] for r in after["customer"] if r not in members["customer"]] == [(999, "01000000")]
+    assert all(after[name] == members[name] for name in ("address", "material", "brand"))
+
+
+def stored(members):
+    """The rows with their key first."""
+    return sorted((tuple(r[c] for c in sorted(members.columns, key=lambda c: not c.startswith("sk_"))) for r in members.collect()), key=str)
+
+
+def test_all_members_of_a_full_load_are_stored(spark, store):
+    model = make_model(spark, store)
+    incremental.load_fact_in_two_batches(model)
+    for name in incremental.DIMENSIONS:
+        assert stored(incremental.stored_members(store, name)) == stored(getattr(model, f"dim_{name}")())
+
+
 def test_stop_between_rows_and_file_record_does_not_double_count(spark, store):
     model = make_model(spark, store)
     sales = model.inputs.sales
