@@ -230,7 +230,7 @@ class Pieces(dict):
 
 @lru_cache(maxsize=2)
 def _encoder(content: bytes) -> Pieces:
-    """One encoder for each rank file and worker process, kept from task to task."""
+    """One encoder for each rank file, kept until the task ends."""
     return Pieces(Transducer(parse_ranks(content)))
 
 
@@ -275,11 +275,15 @@ def _mapped(df: DataFrame, column: str, result: str, kind: DataType, convert) ->
     schema = StructType([df.schema[c] for c in others]).add(result, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            step = max(1, batch.num_rows * (4 << 20) // max(batch.column(column).nbytes, 1))
-            for first in range(0, batch.num_rows, step):
-                part = batch.slice(first, step)
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), convert(part.column(column))], names=[*others, result])
+        try:
+            for batch in batches:
+                step = max(1, batch.num_rows * (4 << 20) // max(batch.column(column).nbytes, 1))
+                for first in range(0, batch.num_rows, step):
+                    part = batch.slice(first, step)
+                    yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), convert(part.column(column))], names=[*others, result])
+        finally:  # Spark keeps the worker for other tasks, which would have less room
+            _encoder.cache_clear()
+            _vocabulary.cache_clear()
 
     return df.mapInArrow(run, schema)
 

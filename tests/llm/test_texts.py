@@ -5,6 +5,7 @@ import random
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -28,6 +29,16 @@ def test_tokens_equal_those_of_the_library_and_decode_to_the_text(spark):
     assert all(found[i].tokens == library.encode_ordinary(t or "") and found[i].again == (t or "") for i, t in enumerate(texts))
 
 
+def test_a_worker_keeps_no_encoder_after_its_task(spark):
+    def kept(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"id": [byte_bpe._encoder.cache_info().currsize + byte_bpe._vocabulary.cache_info().currsize]})
+
+    texts = spark.range(1000).selectExpr("id", "concat('text ', id) text").repartition(8)
+    assert byte_bpe.decode_texts(byte_bpe.encode_texts(texts, rank_file()), rank_file()).count() == 1000
+    assert {r.id for r in texts.select("id").mapInArrow(kept, "id long").collect()} == {0}
+
+
 def test_a_character_over_two_tokens_comes_out_whole():
     tokens = byte_bpe.Vocabulary({b"a\xe6": 0, b"\xbc": 1, b"\xa2b": 2})
     assert [part for part in byte_bpe.decode_stream(np.arange(3), tokens, block=1) if part] == ["a", "漢b"]
