@@ -119,7 +119,7 @@ def run_customer_trailing_metrics(spark: SparkSession, folder: str) -> DataFrame
 
 
 def run_active_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.active_customers_by_year(_model(spark, folder).fact_exact())
+    return analytics.active_customers_by_year(_model(spark, folder).customer_days())
 
 
 def run_goal_allocation(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,7 +280,7 @@ def run_customer_quarter_forecast(spark: SparkSession, folder: str) -> DataFrame
 
 
 def run_approx_active_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_active_customers_by_year(_model(spark, folder).fact_exact())
+    return approx.approx_active_customers_by_year(_model(spark, folder).customer_days())
 
 
 def run_approx_active_customers_by_brand_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapline.operators import analytics, cleaning, dimensions, enrichment, facts
 from tapline.sources.store import TableStore
@@ -135,6 +136,11 @@ class SalesModel:
         """
         return enrichment.attach_goals(self.typed_sales(), self.goal_members, self.goal_rows)
 
+    def customer_days(self) -> DataFrame:
+        """The customer member and day of each row that the fact counts, without summing the fact."""
+        counted = self.typed_sales().filter(facts.reject_reason(self.calendar_start, self.calendar_end).isNull())
+        return counted.select(dimensions.customer_key().alias("sk_customer"), F.col("sale_date").alias("date"))
+
     def fact_exact(self) -> DataFrame:
         return facts.fact_sales_exact(self.fact_input(), self.calendar_start, self.calendar_end)
 
