@@ -89,7 +89,8 @@ def _filter_of(keys: DataFrame, level: int, size: int) -> np.ndarray:
 
 
 def _hashes(key: Column) -> list[Column]:
-    return [F.xxhash64(key).alias("first"), F.xxhash64(key, F.lit(1)).alias("second")]
+    # The constant comes first: after the key it would only continue the first hash, and keys that collide there would again.
+    return [F.xxhash64(key).alias("first"), F.xxhash64(F.lit(1), key).alias("second")]
 
 
 def build_cascade(universe: DataFrame, listed: DataFrame) -> list[np.ndarray] | None:
