@@ -112,7 +112,8 @@ def own_licences(files: DataFrame, templates: dict[str, list[str]], texts: dict[
     licence_file = F.col("path").rlike(LICENCE_FILE)
     parts = F.when(licence_file, F.concat(parts, F.array(part(True)(F.col("text"))))).otherwise(parts)
     spoken = files.filter(F.col("text").rlike(SPEAKS_OF_LICENCES) | licence_file)  # some licences never name themselves one
-    terms = spoken.select("path", F.posexplode(parts).alias("part", "of")).select("path", "part", "of.whole", F.explode(_terms(F.col("of.content"))).alias("term"))
+    # A part goes by its content: rows that share a path each bring their own.
+    terms = spoken.select("path", F.explode(parts).alias("of")).select("path", F.xxhash64("of.content").alias("part"), "of.whole", F.explode(_terms(F.col("of.content"))).alias("term"))
     return (
         _weighted(terms, idf, rarest, ["path", "part", "whole"])
         .join(F.broadcast(vectors), ["whole", "term"])
