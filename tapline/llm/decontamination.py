@@ -5,7 +5,8 @@ all other words count as written, without case and outer punctuation.  Windows
 of template words are joined by hash, and so are windows of the words as written,
 which find what was copied however many numbers it has.  A match only stands if
 its placeholders are filled consistently: what was equal in the question is equal in the
-document, and what was different is different.
+document, and what was different is different.  Windows that match word for
+word stand in any case.
 """
 
 from __future__ import annotations
@@ -142,6 +143,10 @@ def find_leaks(docs: DataFrame, questions: DataFrame, id_column: str = "doc_id",
     end = F.col("item_at") + F.col("size")
     lengths = of_questions.groupBy("item_id").agg(F.coalesce(F.max(F.when(F.col("item_slots").isNotNull(), end)), F.max(end)).alias("words"))
     pair = lambda asked, found: F.struct(asked.alias("asked"), found.alias("found"))
+    filled = lambda slots: F.coalesce(F.size(slots), F.lit(0)) > 0
+    as_written = ~(filled("item_slots") & filled("slots"))
+    places = F.sequence("item_at", F.col("item_at") + F.col("size") - 1)
+    all_of = lambda several: F.array_distinct(F.flatten(F.collect_set(several)))
     run = ["id", "item_id", "shift"]
     return (
         texts.mapInArrow(_windows(sizes, wanted), _WINDOWS)
@@ -149,12 +154,13 @@ def find_leaks(docs: DataFrame, questions: DataFrame, id_column: str = "doc_id",
         .withColumn("shift", F.col("at") - F.col("item_at"))
         .groupBy(*run)
         .agg(
-            F.array_distinct(F.flatten(F.collect_set(F.zip_with("item_slots", "slots", pair)))).alias("pairs"),
-            F.array_distinct(F.flatten(F.collect_set(F.sequence("item_at", F.col("item_at") + F.col("size") - 1)))).alias("covered"),
+            all_of(F.zip_with("item_slots", "slots", pair)).alias("pairs"),
+            all_of(places).alias("covered"),
+            all_of(F.when(as_written, places)).alias("copied"),
         )
-        .filter(_one_to_one(F.col("pairs")))
+        .withColumn("covered", F.when(_one_to_one(F.col("pairs")), F.col("covered")).otherwise(F.col("copied")))
         .groupBy("id", "item_id")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("found"))
+        .agg(F.size(all_of("covered")).alias("found"))
         .join(lengths, "item_id")
         .select(F.col("id").alias(id_column), "item_id", F.least(F.col("found") / F.col("words"), F.lit(1.0)).alias("share"))
         .filter(F.col("share") >= least_share)

@@ -114,7 +114,7 @@ def test_questions_are_found_with_other_numbers_and_names(spark):
     docs = {
         1: f"Some words before. {asked} And after.",
         2: asked.replace("Tom", "Bob").replace("12", "15").replace("Anna", "Mia").replace("dollars", "euros"),
-        3: asked.replace("Anna", "Tom"),  # two people have become one
+        3: asked.replace("Tom", "Bob").replace("Anna", "Bob").replace("12", "15").replace("3", "7").replace("4", "9"),  # two people have become one
         4: "In a shop there are apples and pears for all who come in time.",
         5: None,
         6: "",
@@ -124,6 +124,14 @@ def test_questions_are_found_with_other_numbers_and_names(spark):
     assert found == {i: ([7], True) if i < 3 else ([], False) for i in docs}
 
 
+def test_more_text_never_hides_a_copied_passage(spark):
+    asked = "In a shop Tom buys 12 apples for 3 dollars each and then gives Anna 4 of them before Tom eats 2."
+    words = asked.split()
+    docs = [(1, " ".join(words[:15])), (2, asked.replace("before Tom", "before Anna")), (3, " ".join(words[:15]) + " and Anna 9 of them before Anna eats 9."), (4, " ".join(words[:9]))]
+    found = mark_leaks(spark.createDataFrame(docs, TEXTS), spark.createDataFrame([(7, asked)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.contaminated for r in found} == {1: True, 2: True, 3: True, 4: False}
+
+
 def test_copied_questions_are_found_whatever_their_words(spark):
     asked = {1: "What is 12 times 7?", 2: "Which planet is the largest?", 3: "Add 3 4 5 6 7 8 9 10 and 11."}
     docs = [(1, "So: what is 12 times 7? 84."), (2, "Quiz Which planet is the largest? Jupiter"), (3, f"Task {asked[3]}"), (4, "What is 13 times 8? Add 4 5 6 7 8 9 10 11 and 12.")]
