@@ -55,22 +55,32 @@ def _attachment_tokens(part: Column) -> Column:
     )
 
 
-def _visit(parts: Column) -> Column:
-    """Each part as a piece of formatted text; attachments with their kind, source and tokens."""
-    known = F.filter(F.coalesce(parts, F.array().cast(PARTS)), lambda part: part.isNotNull())
+def _is_text(part: Column) -> Column:
+    return F.coalesce(part["kind"], F.lit("text")) == "text"
 
-    def piece(part: Column, at: Column) -> Column:
-        is_text = F.coalesce(part["kind"], F.lit("text")) == "text"
-        number = F.size(F.filter(F.slice(known, 1, at + 1), lambda p: F.coalesce(p["kind"], F.lit("text")) != "text"))
-        placeholder = F.format_string("<|%s_%d|>", part["kind"], number)
-        return F.struct(
-            F.when(is_text, escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder).alias("piece"),
-            F.when(~is_text, part["kind"]).alias("kind"),
-            part["source"].alias("source"),
-            _attachment_tokens(part).alias("tokens"),
-        )
 
-    return F.transform(known, piece)
+def _visit(parts: Column) -> Column:
+    """The parts as one formatted ``content``, and the ``attachments`` with their kind, source and tokens.
+
+    Texts are escaped only where an attachment or the message ends them: two that
+    follow each other could make up a control string that neither holds.
+    """
+    known = F.filter(F.coalesce(parts, F.array().cast(PARTS)), lambda part: part.isNotNull())
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"), F.lit(0).alias("number"))
+
+    def add(so_far: Column, part: Column) -> Column:
+        number = so_far["number"] + 1
+        kind = F.regexp_replace(part["kind"], r"[^\p{L}\p{N}_-]", "_")  # so that no kind can end its placeholder
+        placeholder = F.format_string("<|%s_%d|>", kind, number)
+        longer = F.struct(so_far["done"].alias("done"), F.concat(so_far["text"], F.coalesce(part["text"], F.lit(""))).alias("text"), so_far["number"].alias("number"))
+        closed = F.struct(F.concat(so_far["done"], escape(so_far["text"]), placeholder).alias("done"), F.lit("").alias("text"), number.alias("number"))
+        return F.when(_is_text(part), longer).otherwise(closed)
+
+    content = F.aggregate(known, start, add, lambda end: F.concat(end["done"], escape(end["text"])))
+    attachments = F.transform(
+        F.filter(known, lambda part: ~_is_text(part)), lambda part: F.struct(part["kind"].alias("kind"), part["source"].alias("source"), _attachment_tokens(part).alias("tokens"))
+    )
+    return F.struct(content.alias("content"), attachments.alias("attachments"))
 
 
 def format_turns(turns: DataFrame) -> DataFrame:
@@ -86,13 +96,12 @@ def format_turns(turns: DataFrame) -> DataFrame:
     turn number are ordered by role and content; equal rows all stay.  Rows
     without a conversation id form one conversation.  Other columns are dropped.
     """
-    visited = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), _visit(F.col("parts")).alias("pieces"))
+    visited = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), _visit(F.col("parts")).alias("visited"))
     # A line break ends the role, so one inside it is written as \n.
     role = escape(F.replace(F.replace("role", F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")))
     head = F.concat(F.lit(OPEN), role, F.lit("\n"))
-    content = F.array_join(F.transform("pieces", lambda p: p["piece"]), "")
     spoken = F.col("role") == "assistant"
-    pieces = visited.select("conv_id", "turn", "role", head.alias("head"), content.alias("content"), F.filter("pieces", lambda p: p["kind"].isNotNull()).alias("attachments"))
+    pieces = visited.select("conv_id", "turn", "role", head.alias("head"), "visited.content", "visited.attachments")
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "content")
     return pieces.select(
         "conv_id",
@@ -100,22 +109,34 @@ def format_turns(turns: DataFrame) -> DataFrame:
         F.concat("head", "content", F.lit(CLOSE)).alias("formatted"),
         F.when(spoken, F.length("head")).alias("loss_from"),
         F.when(spoken, F.length("head") + F.length("content")).alias("loss_to"),
-        F.transform("attachments", lambda a: F.struct(a["kind"].alias("kind"), a["source"].alias("source"), a["tokens"].alias("tokens"))).alias("attachments"),
+        "attachments",
     )
 
 
-def read_turns(formatted: DataFrame) -> DataFrame:
-    """The turns back from formatted pieces: ``role``, ``text`` and ``learned``, the text under the loss mask.
+def turns_in(formatted: Column) -> Column:
+    """The turns that the markers of a formatted text bound, as an array of ``role`` and ``text``.
 
-    Placeholders stay in the text as they are.
+    Works on a piece as on a whole conversation's joined pieces.  Placeholders
+    stay in the text as they are.
     """
-    body = F.substring(F.col("formatted"), len(OPEN) + 1, F.length("formatted") - len(OPEN) - len(CLOSE))
-    role = F.regexp_extract(body, r"^([^\n]*)\n", 1)
-    plain_role = F.replace(F.replace(F.replace(unescape(role), F.lit("\\\\"), F.lit("\x00")), F.lit("\\n"), F.lit("\n")), F.lit("\x00"), F.lit("\\"))
+
+    def turn(body: Column) -> Column:
+        role = F.substring_index(body, "\n", 1)
+        text = F.substring(body, F.length(role) + 2, F.length(body))
+        # A doubled backslash is one of the role's own, a single one starts a line break.
+        plain = F.array_join(F.transform(F.split(unescape(role), r"\\\\"), lambda part: F.replace(part, F.lit("\\n"), F.lit("\n"))), "\\")
+        return F.struct(plain.alias("role"), unescape(text).alias("text"))
+
+    opened = F.split(formatted, re.escape(OPEN))
+    return F.transform(F.slice(opened, 2, F.size(opened)), lambda part: turn(F.substring_index(part, CLOSE, 1)))
+
+
+def read_turns(formatted: DataFrame) -> DataFrame:
+    """The turns back from formatted pieces: ``role``, ``text`` and ``learned``, the text under the loss mask."""
     learned = F.substring(F.col("formatted"), F.col("loss_from") + 1, F.col("loss_to") - F.col("loss_from"))
-    return formatted.select(
-        "conv_id", "place", F.length("formatted").alias("chars"), plain_role.alias("role"), unescape(F.substring(body, F.length(role) + 2, F.length(body))).alias("text"), unescape(learned).alias("learned")
-    )
+    read = formatted.select("conv_id", "place", F.length("formatted").alias("chars"), unescape(learned).alias("learned"), F.posexplode(turns_in(F.col("formatted"))).alias("at", "turn"))
+    first = lambda name: F.when(F.col("at") == 0, F.col(name))  # counts once, however many turns a piece has
+    return read.select("conv_id", "place", F.coalesce(first("chars"), F.lit(0)).alias("chars"), "turn.role", "turn.text", first("learned").alias("learned"))
 
 
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
