@@ -3,9 +3,10 @@
 Each rule rejects texts whose value exceeds a cutoff.  Labelled documents say
 how many good ones a cutoff would cost.  An exact binomial test keeps only
 cutoffs that, in each stratum, reject at most a given share of good documents.
-The share is divided among the rules, and the error probability among all rules
-and strata, so the promise holds for all of them together.  A stratum with too
-few labelled documents to certify anything gets no cutoff.
+All rules of a stratum are tested as one, so the share is the loss to any of
+them; the error probability is divided among the strata, so the promise holds
+for all of them together.  A stratum with too few labelled documents to certify
+anything gets no cutoff.
 """
 
 from __future__ import annotations
@@ -111,32 +112,68 @@ def most_errors(n: Column, share: float, risk: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1).cast("long"), F.ceil(n * F.lit(share)) + 1), start, step, lambda done: done["most"])
 
 
-def certified_cutoffs(labelled: DataFrame, most_lost: float, risk: float, spare: int) -> DataFrame:
+def _steps() -> Column:
+    """Each rule's name and the step that its value has reached."""
+    return F.array(*(F.struct(F.lit(rule).alias("rule"), F.floor(F.least(F.col(rule), F.lit(1.0)) * STEPS).cast("int").alias("step")) for rule in rule_values()))
+
+
+def ranked_tails(judged: DataFrame, labelled: DataFrame, least_seen: int = 20) -> DataFrame:
+    """``stratum``, ``rule``, ``step`` and how ``telling`` it is that a text reaches the step.
+
+    That is the share of known bad texts among all texts that reach it, where
+    fewer than ``least_seen`` texts count as that many; a step tells no less than
+    the ones below it.  Good labels play no part, so they can test the ranking.
+    """
+    reached = judged.select("stratum", F.inline(_steps())).groupBy("stratum", "rule", "step").agg(F.count("*").alias("seen"))
+    bad = labelled.filter("not good").select("stratum", F.inline(_steps())).groupBy("stratum", "rule", "step").agg(F.count("*").alias("bad"))
+    by_rule = Window.partitionBy("stratum", "rule")
+    down, up = by_rule.orderBy(F.desc("step")), by_rule.orderBy("step")
+    share = F.sum(F.coalesce("bad", F.lit(0))).over(down) / F.greatest(F.sum("seen").over(down), F.lit(least_seen))
+    tails = reached.join(bad, ["stratum", "rule", "step"], "left").withColumn("share", share)
+    return tails.select("stratum", "rule", "step", F.max("share").over(up).alias("telling"))
+
+
+def certified_cutoffs(judged: DataFrame, labelled: DataFrame, most_lost: float, risk: float, spare: int) -> DataFrame:
     """For each stratum the cutoffs of its rules: ``stratum`` and a map from rule to cutoff.
 
-    ``labelled`` has ``stratum``, ``good`` and the columns of ``rule_values``.
-    Documents of a stratum count by steps of each value, so any number of them
-    gives at most ``STEPS`` rows a rule.  From the highest step down, a cutoff
-    stands as long as the good documents it rejects pass the test; testing in
-    that fixed order needs no correction for the number of steps.  Of those
-    that stand, the one that rejects most bad documents wins, where a good one
-    weighs as much as ``spare`` bad ones; a rule that wins nothing gets no cutoff.
+    ``judged`` holds all texts and ``labelled`` those with a label, ``good``;
+    both have ``stratum`` and the columns of ``rule_values``.  All rules of a
+    stratum tighten together, along the one order of ``ranked_tails``.  From the
+    most telling steps on, a level stands as long as the good texts that the
+    rules reject there, all taken together, pass the test; testing in an order
+    that the good texts did not make needs no correction for the number of
+    levels or rules.  Of the levels that stand, the one that rejects most bad
+    texts wins, where a good one weighs as much as ``spare`` bad ones.
     """
-    rules = list(rule_values())
-    stepped = F.array(*(F.struct(F.lit(rule).alias("rule"), F.floor(F.least(F.col(rule), F.lit(1.0)) * STEPS).cast("int").alias("step")) for rule in rules))
-    counts = labelled.select("stratum", "good", F.inline(stepped)).groupBy("stratum", "rule", "step").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-    strata = counts.groupBy("stratum").agg((F.sum("good") / len(rules)).cast("long").alias("all_good"))
-    # One row per stratum: the number of tests is known before any is made.
-    tests = strata.agg((F.count("*") * len(rules)).alias("tests"))
-    allowed = strata.join(F.broadcast(tests)).select("stratum", most_errors(F.col("all_good"), most_lost / len(rules), F.lit(risk) / F.col("tests")).alias("allowed"))
-    down = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
+    ranked = ranked_tails(judged, labelled)
+    # Texts that reach the same steps count together, so repeated ones cost one row.
+    alike = labelled.groupBy("stratum", "good", _steps().alias("steps")).agg(F.count("*").alias("n"))
+    levels = (
+        alike.select("*", F.inline("steps"))
+        .join(ranked, ["stratum", "rule", "step"])
+        .groupBy("stratum", "good", "steps", "n")
+        .agg(F.max("telling").alias("telling"))
+        .groupBy("stratum", "telling")
+        .agg(F.sum(F.when(F.col("good"), F.col("n")).otherwise(0)).alias("good"), F.sum(F.when(F.col("good"), 0).otherwise(F.col("n"))).alias("bad"))
+    )
+    strata = levels.groupBy("stratum").agg(F.sum("good").alias("all_good"))
+    # One row: the number of tests is known before any is made.
+    tests = strata.agg(F.count("*").alias("tests"))
+    allowed = strata.join(F.broadcast(tests)).select("stratum", most_errors(F.col("all_good"), most_lost, F.lit(risk) / F.col("tests")).alias("allowed"))
+    tighter = Window.partitionBy("stratum").orderBy(F.desc("telling"))
     gain = F.col("lost_bad") - spare * F.col("lost_good")
-    return (
-        counts.withColumns({"lost_good": F.sum("good").over(down), "lost_bad": F.sum("bad").over(down)})
+    chosen = (
+        levels.withColumns({"lost_good": F.sum("good").over(tighter), "lost_bad": F.sum("bad").over(tighter)})
         .join(allowed, "stratum")
         .filter((F.col("lost_good") <= F.col("allowed")) & (gain > 0))
+        .groupBy("stratum")
+        .agg(F.max_by("telling", F.struct(gain, "telling")).alias("level"))
+    )
+    return (
+        ranked.join(chosen, "stratum")
+        .filter(F.col("telling") >= F.col("level"))
         .groupBy("stratum", "rule")
-        .agg(F.max_by("step", F.struct(gain, "step")).alias("step"))
+        .agg(F.min("step").alias("step"))
         .groupBy("stratum")
         .agg(F.map_from_entries(F.collect_list(F.struct("rule", F.col("step") / STEPS))).alias("cutoffs"))
     )
@@ -168,7 +205,9 @@ def judge_texts(
     counts = scratch.keep(count_texts(docs, text_column, [F.col(id_column).alias("id"), stratum]), "counts")
     judged = counts.withColumns(rule_values()).withColumn("base_failed", base_failed())
     known = labels.filter("doc_id is not null and quality is not null").select(F.col("doc_id").alias("id"), (F.col("quality") > 0).alias("good")).dropDuplicates(["id"])
-    cutoffs = scratch.keep(certified_cutoffs(judged.filter("not base_failed").join(known, "id"), most_lost, risk, spare), "cutoffs")
+    passed = judged.filter("not base_failed")
+    labelled = scratch.keep(passed.join(known, "id"), "labelled")
+    cutoffs = scratch.keep(certified_cutoffs(passed, labelled, most_lost, risk, spare), "cutoffs")
     steps = {rule: F.floor(F.least(F.col(rule), F.lit(1.0)) * STEPS) / STEPS for rule in rule_values()}
     failed = F.array_compact(F.array(*(F.when(step >= F.try_element_at("cutoffs", F.lit(rule)), F.lit(rule)) for rule, step in steps.items())))
     return (
