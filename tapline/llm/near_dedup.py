@@ -10,8 +10,9 @@ similarity of at least ``percent`` / 100; a group is what links connect.
   it shares most buckets with among each bucket's first member and the member
   before.  That joins most of a group with one comparison a member.
 * Then only buckets that still hold several groups give further pairs: each
-  member with the neighbours before it that belong elsewhere, unless two bits of
-  each signature place already show that the sets differ too much.
+  member with the neighbours before it that belong elsewhere, or with two of them
+  in larger buckets, unless two bits of each signature place already show that the
+  sets differ too much.
 * In larger buckets that still hold several groups, all members of different
   groups are then compared inside tasks.  Only links that join groups leave a
   task, so a bucket of unlike texts costs time but no pairs.
@@ -38,6 +39,8 @@ from tapline.llm.words import mix, shingle_sets, text_chunks
 BANDS, ROWS = 50, 5
 #: Neighbours that a class is compared with in a bucket; all pairs of buckets up to this size.
 NEIGHBOURS = 16
+#: Of these, how many make pairs in larger buckets, whose other pairs are met inside tasks.
+LEADS = 2
 #: Classes of a bucket that one task orders, or compares with those of other groups.
 BUCKET_PART = 2000
 
@@ -133,7 +136,8 @@ def _pairs(buckets: DataFrame, neighbours: int, percent: int) -> DataFrame:
 
     ``member`` and ``head`` hold id, n, root and sketch.  Members of one root make
     no pair, nor do sets whose sizes or sketches rule a link out; a null sketch
-    rules out none.
+    rules out none.  In a bucket whose ``size`` is above ``neighbours`` + 1, only
+    the last ``LEADS`` of the others that are left make a pair.
     """
     before = Window.partitionBy("bucket", "part").orderBy("member.id").rowsBetween(-neighbours, -1)
     others = F.array_union(F.collect_list("member").over(before), F.array("head"))
@@ -145,9 +149,11 @@ def _pairs(buckets: DataFrame, neighbours: int, percent: int) -> DataFrame:
         alike = F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent
         return (a["id"] < b["id"]) & (a["root"] != b["root"]) & alike & F.coalesce(places <= _most_differing(percent), F.lit(True))
 
+    left = F.transform(F.filter("others", may_link), lambda a: a["id"])
     return (
-        buckets.select("member", others.alias("others"))
-        .select(F.col("member.id").alias("b"), F.explode(F.transform(F.filter("others", may_link), lambda a: a["id"])).alias("a"))
+        buckets.select("member", "size", others.alias("others"))
+        .select("size", F.col("member.id").alias("b"), left.alias("left"))
+        .select("b", F.explode(F.when(F.col("size") > neighbours + 1, F.slice(F.reverse("left"), 1, LEADS)).otherwise(F.col("left"))).alias("a"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("met"))
     )
@@ -173,8 +179,8 @@ def _dealt(rooted: DataFrame) -> DataFrame:
     bucket's largest group also visit the other parts.
     """
     groups = rooted.groupBy("bucket", F.col("member.root").alias("root")).agg(F.count("*").alias("members"))
-    mixed = groups.groupBy("bucket").agg(F.sum("members").alias("size"), F.count("*").alias("groups"), F.max(F.struct("members", "root"))["root"].alias("largest")).filter("groups > 1")
-    parts = F.ceil(F.col("size") / BUCKET_PART).cast("int")
+    mixed = groups.groupBy("bucket").agg(F.sum("members").alias("members"), F.count("*").alias("groups"), F.max(F.struct("members", "root"))["root"].alias("largest")).filter("groups > 1")
+    parts = F.ceil(F.col("members") / BUCKET_PART).cast("int")
     rows = rooted.join(mixed, "bucket").select("bucket", "member.*", parts.alias("parts"), (F.col("member.root") == F.col("largest")).alias("main"))
     rows = rows.withColumn("home", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     visited = F.when(F.col("main"), F.array("home")).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
@@ -267,13 +273,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     buckets = scratch.keep(_shared_buckets(classes), "buckets")
     texts = texts.filter("id is not null")
     alone = lambda id, n: F.struct(id.alias("id"), n.alias("n"), id.alias("root"), F.lit(None).cast("array<long>").alias("sketch"))
-    first = _pairs(buckets.select("bucket", "part", alone(F.col("id"), F.col("n")).alias("member"), alone(F.col("head.id"), F.col("head.n")).alias("head")), 1, percent)
+    first = _pairs(buckets.select("bucket", "part", "size", alone(F.col("id"), F.col("n")).alias("member"), alone(F.col("head.id"), F.col("head.n")).alias("head")), 1, percent)
     best = scratch.keep(first.groupBy("b").agg(F.max(F.struct("met", (-F.col("a")).alias("a"))).alias("best")).select("b", (-F.col("best.a")).alias("a")), "best")
     groups = connected_components(_confirmed(best, texts, shingle_words, percent), scratch, "groups")
 
     def with_roots(buckets: DataFrame, groups: DataFrame) -> DataFrame:
         grouped = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", F.struct("id", "n", F.coalesce("root", "id").alias("root"), "sketch").alias("member"))
-        return buckets.select("id", "bucket", "part").join(grouped, "id").drop("id")
+        return buckets.select("id", "bucket", "part", "size").join(grouped, "id").drop("id")
 
     rooted = with_roots(buckets, groups)
     mixed = rooted.groupBy("bucket").agg(F.min("member.root").alias("least"), F.max("member.root").alias("most"), F.min("member").alias("head")).filter("least != most")
