@@ -41,7 +41,7 @@ BANDS, ROWS = 50, 5
 NEIGHBOURS = 16
 #: Of these, how many make pairs in larger buckets, whose other pairs are met inside tasks.
 LEADS = 2
-#: Classes of a bucket that one task orders, or compares with those of other groups.
+#: Classes of a bucket that one task orders; a task that compares groups holds two such parts.
 BUCKET_PART = 2000
 
 #: Longs that hold one bit of every place.
@@ -173,33 +173,47 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
 
 
 def _dealt(rooted: DataFrame) -> DataFrame:
-    """Members of buckets with several groups, so that each two of different groups meet in a part.
+    """Members of buckets with several groups, so that each two of different groups meet in one task.
 
-    Each member is at home in one part of its bucket.  Those outside the
-    bucket's largest group also visit the other parts.
+    A bucket's largest group and its other members are each dealt into parts of
+    about ``BUCKET_PART``.  A task holds two parts, ``left`` and ``right``: every
+    two parts of the others meet, and each of them meets each of the largest
+    group, whose own members need not meet.
     """
     groups = rooted.groupBy("bucket", F.col("member.root").alias("root")).agg(F.count("*").alias("members"))
-    mixed = groups.groupBy("bucket").agg(F.sum("members").alias("members"), F.count("*").alias("groups"), F.max(F.struct("members", "root"))["root"].alias("largest")).filter("groups > 1")
-    parts = F.ceil(F.col("members") / BUCKET_PART).cast("int")
-    rows = rooted.join(mixed, "bucket").select("bucket", "member.*", parts.alias("parts"), (F.col("member.root") == F.col("largest")).alias("main"))
-    rows = rows.withColumn("home", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    visited = F.when(F.col("main"), F.array("home")).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
-    return rows.withColumn("part", F.explode(visited)).select("bucket", "part", "id", "n", "root", "sketch", "main", (F.col("part") == F.col("home")).alias("here"))
-
-
-def _met(part: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Rows outside the largest group, each with the rows at home that are of other groups and may be linked to it."""
-    ids, root, main, here = (part[name].to_numpy() for name in ("id", "root", "main", "here"))
-    n = part["n"].to_numpy().astype(np.int64)
-    sketch = part["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 2 * PLANE)
-    home = np.flatnonzero(here)
-    residents = sketch[home]
-    for row in np.flatnonzero(~main):
-        differ = residents ^ sketch[row]
+    mixed = groups.groupBy("bucket").agg(F.sum("members").alias("members"), F.count("*").alias("groups"), F.max(F.struct("members", "root")).alias("largest")).filter("groups > 1")
+    parts = lambda members: F.ceil(members / BUCKET_PART).cast("int")
+    rows = rooted.join(mixed, "bucket").select(
+        "bucket",
+        "member.*",
+        (F.col("member.root") == F.col("largest.root")).alias("main"),
+        parts(F.col("largest.members")).alias("mains"),
+        parts(F.col("members") - F.col("largest.members")).alias("others"),
+    )
+    home = F.pmod(F.xxhash64("id"), F.when(F.col("main"), F.col("mains")).otherwise(F.col("others"))).cast("int")
+    task = lambda left, right: F.struct(left.alias("left"), right.alias("right"))
+    upto = lambda last: F.sequence(F.lit(0), last - 1)
+    own = F.col("home")
+    of_main = F.transform(upto(F.col("others")), lambda other: task(other, F.col("others") + own))
+    of_other = F.transform(upto(F.col("others") + F.col("mains")), lambda part: task(F.least(own, part), F.greatest(own, part)))
+    met = rows.withColumn("home", home).withColumn("part", F.explode(F.when(F.col("main"), of_main).otherwise(of_other)))
+    own = F.when(F.col("main"), F.col("others") + F.col("home")).otherwise(F.col("home"))
+    return met.select("bucket", "part", "id", "n", "root", "sketch", (F.col("part.left") == own).alias("left"), (F.col("part.right") == own).alias("right"))
+
+
+def _met(task: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of the left part, each with those of the right part that are of other groups and may be linked to it."""
+    ids, root, left, right = (task[name].to_numpy() for name in ("id", "root", "left", "right"))
+    n = task["n"].to_numpy().astype(np.int64)
+    sketch = task["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 2 * PLANE)
+    others = np.flatnonzero(right)
+    sketches = sketch[others]
+    for row in np.flatnonzero(left):
+        differ = sketches ^ sketch[row]
         places = np.bitwise_count(differ[:, :PLANE] | differ[:, PLANE:]).sum(axis=1)
-        alike = np.minimum(n[home], n[row]) * 100 >= np.maximum(n[home], n[row]) * percent
-        once = main[home] | (ids[home] > ids[row])  # two outside the largest group meet in both their homes
-        yield row, home[(root[home] != root[row]) & once & alike & (places <= _most_differing(percent))]
+        alike = np.minimum(n[others], n[row]) * 100 >= np.maximum(n[others], n[row]) * percent
+        once = ~left[others] | (ids[others] > ids[row])  # a part that meets itself holds both orders
+        yield row, others[(root[others] != root[row]) & once & alike & (places <= _most_differing(percent))]
 
 
 def _undecided(percent: int):

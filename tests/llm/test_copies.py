@@ -4,8 +4,10 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
+from tapline.llm import near_dedup
 from tapline.llm.components import connected_components
 from tapline.llm.decontamination import mark_leaks
 from tapline.llm.line_dedup import remove_copied_lines
@@ -61,6 +63,22 @@ def test_copies_edited_independently_join_an_original_among_them(spark):
     assert near_duplicates(spark.createDataFrame(rows, TEXTS)).filter("component_id = 0").count() == 1001
 
 
+def test_two_groups_of_a_large_bucket_meet_once_in_a_task_of_two_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BUCKET_PART", 50)
+    root = {i: 0 if i < 130 else i for i in range(700)}  # one group of 130, all others alone
+    rows = [(1, (i, 9, r, [0] * (2 * near_dedup.PLANE))) for i, r in root.items()]
+    dealt = near_dedup._dealt(spark.createDataFrame(rows, "bucket long, member struct<id: long, n: int, root: long, sketch: array<long>>"))
+    tasks = {}
+    for row in dealt.collect():
+        tasks.setdefault(row.part, []).append(row)
+    assert max(map(len, tasks.values())) < 2 * 50 * 1.6  # parts are dealt by hash
+    met = []
+    for task in tasks.values():
+        table = pa.Table.from_pylist([r.asDict() for r in task])
+        met += [tuple(sorted((task[row].id, task[other].id))) for row, others in near_dedup._met(table, 75) for other in others]
+    assert sorted(met) == [(a, b) for a, b in combinations(root, 2) if root[a] != root[b]]
+
+
 def test_empty_tables_and_missing_ids_give_defined_results(spark):
     empty = spark.createDataFrame([], TEXTS)
     questions = spark.createDataFrame([], "item_id long, text string")
