@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline.functions import normalize_postal_key, parse_packaging, parse_sale_date
+from tapline.functions.dates import recover_date
 from tapline.functions.numbers import DECIMAL_NUMBER
+from tapline.functions.times import utc_date
 from tapline.sources.tables import SALES_COLUMNS
 
 
@@ -43,6 +47,17 @@ def dedupe_sales_rows(sales: DataFrame) -> DataFrame:
     return sales.dropDuplicates(["source_file", "row_num"]).select(*SALES_COLUMNS)
 
 
+def sale_date_recovery(sales: DataFrame, start: dt.date) -> DataFrame:
+    """Sales whose day the model can't read, with the day their text most likely means.
+
+    A day before ``start`` or after the sale was loaded can't be right and gives NULL.
+    """
+    unread = sales.filter(F.col("doc_date").isNotNull() & parse_sale_date(F.col("doc_date")).isNull())
+    day = recover_date(F.col("doc_date"))
+    possible = day.between(F.lit(start), utc_date(F.col("loaded_at")))
+    return unread.select("source_file", "row_num", "doc_date", "amount", F.when(possible, day).alias("recovered_date"))
+
+
 def typed_sales(sales: DataFrame) -> DataFrame:
     """Sales with the parsed day, integer packaging, year and postal key added."""
     sale_date = parse_sale_date(F.col("doc_date"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapline.operators import analytics, approx, cleaning, forecast, goal_matching, places, reports
+from tapline.operators import analytics, approx, cleaning, forecast, goal_matching, masters, places, reports, targets
 from tapline.plans.model import FLAT_TABLE, SalesModel
 from tapline.plans import incremental, landing_model, ledger, postal_refresh, staging
 from tapline.plans.refined import build_refined_model
@@ -50,6 +50,15 @@ def run_sales_rows_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.dedupe_sales_rows(_model(spark, folder).inputs.sales)
 
 
+def run_sale_date_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    model = _model(spark, folder)
+    return cleaning.sale_date_recovery(model.inputs.sales, model.calendar_start)
+
+
+def run_material_master(spark: SparkSession, folder: str) -> DataFrame:
+    return masters.material_master(cleaning.dedupe_sales_rows(_model(spark, folder).inputs.sales))
+
+
 def run_goal_validation(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.goal_validation(_model(spark, folder).inputs.goals)
 
@@ -195,6 +204,11 @@ def run_goal_attainment(spark: SparkSession, folder: str) -> DataFrame:
     return reports.goal_attainment(model.fact_exact(), model.goal_members)
 
 
+def run_customer_year_targets(spark: SparkSession, folder: str) -> DataFrame:
+    model = _model(spark, folder)
+    return targets.customer_year_targets(model.typed_sales(), model.goal_members, model.goal_rows, model.calendar_start, model.calendar_end)
+
+
 def run_brand_goal_progress_by_month(spark: SparkSession, folder: str) -> DataFrame:
     model = _model(spark, folder)
     return reports.brand_goal_progress_by_month(model.fact_exact(), model.goal_members)
