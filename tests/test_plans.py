@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from tapline.operators import cleaning, reports
 from tapline.operators.joins import join_small
 from tapline.plans.model import SalesModel
 
@@ -56,3 +57,16 @@ def test_small_side_is_broadcast_only_under_the_limit(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert "BroadcastHashJoin" not in text
+
+
+def steps(df) -> list[str]:
+    """The steps of the plan, last one first."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue().splitlines()
+
+
+def test_a_join_on_member_keys_hashes_no_row_to_filter_it(model):
+    filters = [line for line in steps(reports.monthly_brand_sales(model.fact_exact(), model.dim_brand(), model.dim_material(), model.dim_customer())) if " Filter " in line]
+    assert filters and not any("md5" in line for line in filters)
