@@ -70,3 +70,9 @@ def steps(df) -> list[str]:
 def test_a_join_on_member_keys_hashes_no_row_to_filter_it(model):
     filters = [line for line in steps(reports.monthly_brand_sales(model.fact_exact(), model.dim_brand(), model.dim_material(), model.dim_customer())) if " Filter " in line]
     assert filters and not any("md5" in line for line in filters)
+
+
+def test_each_postal_key_is_placed_once(model):
+    plan = steps(model.dim_address())
+    join = next(i for i, line in enumerate(plan) if "Join" in line)
+    assert any("Aggregate" in line for line in plan[join:])
