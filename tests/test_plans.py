@@ -76,3 +76,9 @@ def test_each_postal_key_is_placed_once(model):
     plan = steps(model.dim_address())
     join = next(i for i, line in enumerate(plan) if "Join" in line)
     assert any("Aggregate" in line for line in plan[join:])
+
+
+def test_lines_are_shuffled_before_copies_are_sought(model):
+    plan = steps(cleaning.dedupe_sales_rows(model.inputs.sales.coalesce(1).limit(1000)))
+    shuffle = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line)
+    assert not any("Aggregate" in line for line in plan[shuffle:])
