@@ -82,3 +82,10 @@ def test_lines_are_shuffled_before_copies_are_sought(model):
     plan = steps(cleaning.dedupe_sales_rows(model.inputs.sales.coalesce(1).limit(1000)))
     shuffle = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line)
     assert not any("Aggregate" in line for line in plan[shuffle:])
+
+
+def test_the_load_audit_counts_lines_in_blocks(spark):
+    row = "'a.xlsx' source_file, cast(id % 130 as int) row_num, 1.5bd amount, timestamp'2024-05-06' loaded_at, date'2024-05-01' sale_date"
+    audit = reports.load_audit_by_file(spark.range(200).selectExpr(*row.split(", ")))
+    assert [(r.lines, r.distinct_lines, r.amount) for r in audit.collect()] == [(200, 130, 300.0)]
+    assert not any("Aggregate(keys=[" in line and "row_num#" in line.split("]")[0] for line in steps(audit))
