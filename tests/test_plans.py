@@ -5,8 +5,9 @@ import io
 
 import pytest
 
-from tapline.operators import cleaning, reports
+from tapline.operators import cleaning, facts, reports
 from tapline.operators.joins import join_small
+from tapline.plans.incremental import load_fact_in_two_batches
 from tapline.plans.model import SalesModel
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -89,3 +90,8 @@ def test_the_load_audit_counts_lines_in_blocks(spark):
     audit = reports.load_audit_by_file(spark.range(200).selectExpr(*row.split(", ")))
     assert [(r.lines, r.distinct_lines, r.amount) for r in audit.collect()] == [(200, 130, 300.0)]
     assert not any("Aggregate(keys=[" in line and "row_num#" in line.split("]")[0] for line in steps(audit))
+
+
+def test_the_merged_fact_takes_goal_keys_from_the_goal_join(model, store, monkeypatch):
+    monkeypatch.setattr(facts, "goal_key", lambda *_: pytest.fail("a goal's key is hashed for each sale"))
+    assert load_fact_in_two_batches(SalesModel(model.spark, model.inputs, store)).count() > 0
