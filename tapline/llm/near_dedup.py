@@ -289,7 +289,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     alone = lambda id, n: F.struct(id.alias("id"), n.alias("n"), id.alias("root"), F.lit(None).cast("array<long>").alias("sketch"))
     first = _pairs(buckets.select("bucket", "part", "size", alone(F.col("id"), F.col("n")).alias("member"), alone(F.col("head.id"), F.col("head.n")).alias("head")), 1, percent)
     best = scratch.keep(first.groupBy("b").agg(F.max(F.struct("met", (-F.col("a")).alias("a"))).alias("best")).select("b", (-F.col("best.a")).alias("a")), "best")
-    groups = connected_components(_confirmed(best, texts, shingle_words, percent), scratch, "groups")
+    # Links are stored before they are joined to groups, so that no task needs Python for texts and for groups at once.
+    links = scratch.keep(_confirmed(best, texts, shingle_words, percent), "links")
+    groups = connected_components(links, scratch, "groups")
 
     def with_roots(buckets: DataFrame, groups: DataFrame) -> DataFrame:
         grouped = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", F.struct("id", "n", F.coalesce("root", "id").alias("root"), "sketch").alias("member"))
@@ -298,11 +300,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rooted = with_roots(buckets, groups)
     mixed = rooted.groupBy("bucket").agg(F.min("member.root").alias("least"), F.max("member.root").alias("most"), F.min("member").alias("head")).filter("least != most")
     open_pairs = _pairs(rooted.join(mixed, "bucket"), NEIGHBOURS, percent).join(best, ["a", "b"], "left_anti")
-    more = _confirmed(scratch.keep(open_pairs, "open"), texts, shingle_words, percent)
+    more = scratch.keep(_confirmed(scratch.keep(open_pairs, "open"), texts, shingle_words, percent), "more-links")
     groups = connected_components(groups.unionByName(more), scratch, "more-groups")
 
     large = with_roots(buckets.filter(F.col("size") > NEIGHBOURS + 1), groups)  # neighbours are all there is in the others
-    rest = _all_links(large, texts, scratch, shingle_words, percent)
+    rest = scratch.keep(_all_links(large, texts, scratch, shingle_words, percent), "all-links")
     groups = connected_components(groups.unionByName(rest), scratch, "all-groups")
 
     found = members.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
@@ -311,5 +313,5 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.coalesce("root", "first").alias("component_id"),
     )
     result = scratch.keep(found.withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))), "result")
-    scratch.drop("members", "classes", "buckets", "best", "open", "undecided")
+    scratch.drop("members", "classes", "buckets", "best", "links", "open", "more-links", "undecided", "all-links")
     return result

@@ -48,6 +48,18 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_links_are_stored_before_they_are_joined_to_groups(spark, monkeypatch):
+    plans = []
+
+    def recorded(edges, *args):
+        plans.append(edges._jdf.queryExecution().optimizedPlan().toString())
+        return connected_components(edges, *args)
+
+    monkeypatch.setattr(near_dedup, "connected_components", recorded)
+    near_duplicates(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f g"), (3, "h")], TEXTS))
+    assert plans and not [plan for plan in plans if "InArrow" in plan]
+
+
 def test_copies_edited_independently_join_an_original_among_them(spark):
     rng = random.Random(5)
     original = [f"w{i}" for i in range(300)]
