@@ -6,9 +6,10 @@ It rests on one property of such vocabularies: a sequence of tokens is the
 encoding exactly if every two neighbours are the encoding of their own bytes.
 So at each byte there is one right last token, and the only open question is
 which of the tokens still being read will complete.  The states are the sets of
-those open readings with the tokens each would be preceded by.  They are built
-when first met, and tokens leave as soon as all readings agree on them, which
-is after at most the length of the longest token.
+those open readings with the tokens each would be preceded by.  Short pieces of
+text go through them side by side, in arrays.  For long ones the states are
+built when first met, and tokens leave as soon as all readings agree on them,
+which is after at most the length of the longest token.
 """
 
 from __future__ import annotations
@@ -30,13 +31,16 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 #: How the vocabularies' texts are cut into pieces; no token reaches over a cut.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: States, pairs of tokens and pieces that are remembered at a time, to be found anew after that: about 90 MB.
-STATES, PAIRS, PIECES = 25_000, 300_000, 150_000
+#: States and pieces that are remembered at a time, to be found anew after that: about 60 MB.
+STATES, PIECES = 25_000, 150_000
+#: Pairs of tokens are remembered in so many places, each until another pair needs its place: 8 MB.
+PAIRS = 1 << 20
 #: Stands for the token before the first; ids are smaller, and fit into 20 bits.
 NOTHING = (1 << 20) - 1
-_SHORTEST = (3, 2, 1)
-#: A missing move is built once in so many times, or always in pieces from so many bytes on.
-BUILD_EVERY, SHORT = 8, 64
+#: Shorter pieces are read side by side, longer ones alone, in bytes.
+LONG = 256
+#: Follows a piece in place of a byte; no token goes on with it.
+END = 256
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -50,32 +54,133 @@ class Transducer:
 
     A reading is a node of the token trie with the tokens before it, of which
     the first has already left.  A state is the set of readings open at a byte.
+    Short pieces are read side by side, so that each step takes the next byte
+    of all of them; their readings are rows of arrays, and no state is built.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self._next: list[dict[int, int]] = [{}]
-        self._token: list[int | None] = [None]
+        self._next: dict[int, int] = {}
+        self._token = [NOTHING]
         for token, rank in ranks.items():
             node = 0
             for byte in token:
-                if byte not in self._next[node]:
-                    self._next[node][byte] = len(self._next)
-                    self._next.append({})
-                    self._token.append(None)
-                node = self._next[node][byte]
+                node = self._next.setdefault(node << 9 | byte, len(self._token))
+                if node == len(self._token):
+                    self._token.append(NOTHING)
             self._token[node] = rank
-        self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        self._fits: dict[int, bool] = {}
-        self._asked = 0
-        #: Lengths of the tokens that begin with four bytes, the longest first.
-        self._lengths: dict[bytes, tuple[int, ...]] = {}
-        for token in ranks:
-            if len(token) > 3 and len(token) not in (known := self._lengths.get(token[:4], _SHORTEST)):
-                self._lengths[token[:4]] = tuple(sorted((*known, len(token)), reverse=True))
+        moves, nodes = (np.fromiter(side, dtype=np.int64, count=len(self._next)) for side in (self._next, self._next.values()))
+        order = np.argsort(moves)
+        self._from, self._to = moves[order], nodes[order]
+        self._learn_merges()
+        self._token = [rank if rank == NOTHING or self._made_of_bytes[rank] else NOTHING for rank in self._token]
+        self._ends = np.array(self._token, dtype=np.int64)
+        self._known = np.full(PAIRS, -1, dtype=np.int64)
+        self._fit = lru_cache(maxsize=1 << 16)(lambda *pair: bool(self.fits(*np.array(pair).reshape(2, 1))[0]))
         self._restart()
 
+    def _learn_merges(self) -> None:
+        """Which two tokens make which third, and of which two each token was made; a byte is its own halves.
+
+        A token that no merges lead to is only ever a whole piece.
+        """
+        ranks = self.ranks
+        merges: list[int] = []
+        for token, rank in ranks.items():
+            for at in range(1, len(token)):
+                if (left := ranks.get(token[:at])) is not None and (right := ranks.get(token[at:])) is not None:
+                    merges += (left << 20 | right, rank)
+        pairs, made = np.array(merges, dtype=np.int64).reshape(-1, 2).T
+        order = np.argsort(pairs)
+        self._pairs, self._made = np.append(pairs[order], 1 << 62), np.append(made[order], 0)
+        self._size = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self._size[list(ranks.values())] = [len(token) for token in ranks]
+        self._made_of_bytes = self._size == 1
+        sizes = self._size[made]
+        self._halves = np.stack([np.arange(len(self._size))] * 2)
+        for size in np.unique(sizes):  # longer tokens are made of shorter ones
+            of_size = sizes == size
+            left, right, token = pairs[of_size] >> 20, pairs[of_size] & NOTHING, made[of_size]
+            earlier = (np.maximum(left, right) < token) & self._made_of_bytes[left] & self._made_of_bytes[right]
+            left, right, token = left[earlier], right[earlier], token[earlier]
+            apart = self._apart(left, right, token)
+            self._halves[:, token[apart]] = left[apart], right[apart]
+            self._made_of_bytes[token[apart]] = True
+
+    def _apart(self, left: np.ndarray, right: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Whether each two tokens stay apart when their bytes are merged together, by merges ``before`` a rank.
+
+        Takes the tokens back to their halves at the border, the one made last
+        first, and looks for a merge across the border that would have come
+        while both stood there.
+        """
+        apart = np.ones(len(left), dtype=bool)
+        open_ = np.arange(len(left))
+        while len(open_):
+            pair = left << 20 | right
+            at = np.searchsorted(self._pairs, pair)
+            across = (self._pairs[at] == pair) & (self._made[at] < before)
+            apart[open_[across]] = False
+            inner_left, inner_right = self._halves[1, left], self._halves[0, right]
+            whole_left, whole_right = inner_left == left, inner_right == right
+            undo_left = ~whole_left & (whole_right | (left > right))
+            before = np.where(undo_left, left, right + 1)
+            on = ~across & ~(whole_left & whole_right)
+            left, right = np.where(undo_left, inner_left, left)[on], np.where(undo_left, right, inner_right)[on]
+            before, open_ = before[on], open_[on]
+        return apart
+
+    def fits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each two neighbours are the encoding of their own bytes; any token may come first."""
+        pair = left << 20 | right
+        place = (pair * 0x9E3779B97F4A7C1 >> 20) & (PAIRS - 1)
+        known = self._known[place]
+        fits = (known & 1).astype(bool)
+        new = np.flatnonzero(known >> 1 != pair)
+        if len(new):
+            fits[new] = left[new] == NOTHING
+            inner = new[~fits[new]]
+            fits[inner] = self._apart(left[inner], right[inner], np.full(len(inner), NOTHING))
+            self._known[place[new]] = pair[new] << 1 | fits[new]
+        return fits
+
+    def encode_short(self, pieces: list[bytes]) -> list[bytes]:
+        """The token ids of many pieces as 32-bit integers, all read at once, byte by byte."""
+        size = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
+        order = np.argsort(-size)
+        size, longest_first = size[order], order.tolist()
+        ends = np.cumsum(size + 1) - 1
+        starts = ends - size
+        text = np.frombuffer(b" ".join(map([*pieces, b""].__getitem__, [*longest_first, -1])), dtype=np.uint8).astype(np.int64)
+        text[ends] = END
+        last = np.full(len(text), NOTHING, dtype=np.int64)  # the right last token of the bytes up to each
+        at = node = before = np.zeros(0, dtype=np.int64)
+        for step in range(size[0] if len(size) else 0):
+            begun = starts[: np.searchsorted(-size, -step)] + step
+            at = np.concatenate([at + 1, begun])
+            node = np.concatenate([node, np.zeros(len(begun), dtype=np.int64)])
+            before = np.concatenate([before, last[begun - 1] if step else np.full(len(begun), NOTHING)])
+            move = node << 9 | text[at]
+            found = np.minimum(np.searchsorted(self._from, move), len(self._from) - 1)
+            on = np.flatnonzero(self._from[found] == move)
+            at, before, node = at[on], before[on], self._to[found[on]]
+            token = self._ends[node]
+            complete = np.flatnonzero(token != NOTHING)
+            complete = complete[self.fits(before[complete], token[complete])]
+            last[at[complete]] = token[complete]
+        chosen = np.zeros(len(text), dtype=bool)
+        at, first = ends - 1, starts
+        while len(at):
+            chosen[at] = True
+            at = at - self._size[last[at]]
+            at, first = at[(on := at >= first)], first[on]
+        ids = last[chosen].astype("<i4").tobytes()
+        bounds = (4 * np.cumsum(chosen)[ends]).tolist()
+        encoded = [b""] * len(pieces)
+        for i, begin, end in zip(longest_first, [0, *bounds], bounds):
+            encoded[i] = ids[begin:end]
+        return encoded
+
     def _restart(self) -> None:
         """Forget all states but the start: nothing read, nothing before it."""
         start = ((0, (NOTHING,)),)
@@ -83,64 +188,11 @@ class Transducer:
         self._states = [start]
         self._moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
 
-    def halves(self, token: int) -> tuple[int, ...]:
-        """The two tokens whose merge made this one; a single byte has no halves."""
-        parts = [self.ranks[bytes([b])] for b in self.tokens[token]]
-        while len(parts) > 2:
-            merges = [self.ranks.get(self.tokens[a] + self.tokens[b], token) for a, b in zip(parts, parts[1:])]
-            least = min(merges)
-            if least >= token:
-                raise ValueError(f"no merges lead to token {token}")
-            at = merges.index(least)
-            parts[at : at + 2] = [least]
-        return tuple(parts) if len(parts) == 2 else ()
-
-    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
-        """What stood at the token's left (0) or right (1) end while it grew, each with the rank that ended it."""
-        edge = self._edges.get((token, side))
-        if edge is None:
-            halves = self.halves(token)
-            inner = self._edge(halves[side], side) if halves else []
-            edge = [*inner[:-1], (inner[-1][0], token)] if inner else []
-            edge = self._edges[token, side] = [*edge, (token, len(self.ranks) + 1)]
-        return edge
-
-    def fits(self, left: int, right: int) -> bool:
-        """Whether the two tokens stay apart when their bytes are merged together.
-
-        Follows what stands on either side of the border while both tokens
-        grow, the lower rank first, and looks for a merge across the border
-        that would have come earlier.
-        """
-        apart = self._fits.get(left << 20 | right)
-        if apart is None:
-            apart = True
-            if left != NOTHING:
-                a_edge, b_edge = self._edge(left, 1), self._edge(right, 0)
-                i = j = 0
-                while apart and i < len(a_edge) and j < len(b_edge):
-                    (a, a_ends), (b, b_ends) = a_edge[i], b_edge[j]
-                    across = self.ranks.get(self.tokens[a] + self.tokens[b])
-                    apart = across is None or across >= a_ends or across > b_ends
-                    i, j = (i + 1, j) if a_ends <= b_ends else (i, j + 1)
-            if len(self._fits) >= PAIRS:
-                self._fits.clear()
-            self._fits[left << 20 | right] = apart
-        return apart
-
     def _read(self, readings: Iterable[tuple], byte: int) -> list[tuple]:
         """The readings after one more byte; the last is the one with every byte in a token."""
-        after, complete = [], None
-        for node, before in readings:
-            node = self._next[node].get(byte)
-            if node is not None:
-                token = self._token[node]
-                if complete is None and token is not None and self.fits(before[-1], token):
-                    complete = (*before, token)
-                if self._next[node]:
-                    after.append((node, before))
-        after.append((0, complete))
-        return after
+        after = [(node, before) for old, before in readings if (node := self._next.get(old << 9 | byte)) is not None]
+        complete = ((*before, token) for node, before in after if (token := self._token[node]) != NOTHING)
+        return [*after, (0, next(tokens for tokens in complete if self._fit(*tokens[-2:])))]
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Build the state after one more byte, and the tokens that are certain by then."""
@@ -154,78 +206,49 @@ class Transducer:
         self._moves[state][byte] = move = (number, tuple(certain[1:]))
         return move
 
-    def _search(self, piece: bytes, at: int, last: int) -> list[int]:
-        """The tokens from byte ``at`` on, by trying the longest first and going back where none fits.
-
-        The tokens before a byte are the only right ones for the bytes before
-        it, so a byte from which no way leads on is given up for good.
-        """
-        path, starts, dead = [], [at], set()
-        ranks, known, size = self.ranks, self._fits, len(piece)
-        while (start := starts[-1]) < size:
-            before = path[-1] if path else last
-            for length in self._lengths.get(piece[start : start + 4], _SHORTEST):
-                end = start + length
-                token = ranks.get(piece[start:end]) if end <= size else None
-                if token is None or end in dead:
-                    continue
-                fits = known.get(before << 20 | token)
-                if fits or fits is None and self.fits(before, token):
-                    path.append(token)
-                    starts.append(end)
-                    break
-            else:
-                dead.add(starts.pop())
-                path.pop()
-        return path
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The token ids of one piece of text.
-
-        Only one in ``BUILD_EVERY`` moves that are missing is built, so that states
-        arise where many pieces pass; the rest of a short piece is searched instead.
-        """
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        if len(self._states) > STATES:
-            self._restart()
+    def encode_long(self, piece: bytes) -> bytes:
+        """The token ids of one piece of any length as 32-bit integers; states are built when first met."""
         out: list[int] = []
         state = 0
         for byte in piece:
-            move = self._moves[state].get(byte)
-            if move is None:
-                self._asked += 1
-                if self._asked % BUILD_EVERY and len(piece) < SHORT:
-                    done = sum(len(self.tokens[token]) for token in out)
-                    return out + self._search(piece, done, out[-1] if out else NOTHING)
-                move = self._move(state, byte)
-            state, certain = move
+            state, certain = self._moves[state].get(byte) or self._move(state, byte)
             out += certain
-        return [*out, *self._states[state][-1][1][1:]]
+        out += self._states[state][-1][1][1:]
+        if len(self._states) > STATES:
+            self._restart()
+        return pack(f"<{len(out)}i", *out)
 
 
-class Pieces(dict):
-    """Token ids by piece, as 32-bit integers, encoded when first asked for.
+class Pieces:
+    """Token ids by piece, encoded when first asked for.
 
     When full, the pieces met since the last time stay within reach, so the
     frequent ones are not encoded anew.
     """
 
     def __init__(self, transducer: Transducer):
-        self.encode = transducer.encode
+        self.transducer = transducer
+        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.older.get(piece)
-        if ids is None:
-            tokens = self.encode(piece.encode())
-            ids = pack(f"<{len(tokens)}i", *tokens)
-        if len(self) >= PIECES:
-            self.older = dict(self)
-            self.clear()
-        if len(piece) < 64:
-            self[piece] = ids
-        return ids
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """The token ids of texts that are cut into pieces."""
+        if len(self.known) >= PIECES:
+            self.known, self.older = {}, self.known
+        missing = set().union(*texts).difference(self.known)
+        self.known.update((piece, self.older[piece]) for piece in missing.intersection(self.older))
+        new = {piece: piece.encode() for piece in missing.difference(self.known)}
+        ranks = self.transducer.ranks
+        whole = {piece: pack("<i", ranks[content]) for piece, content in new.items() if content in ranks}
+        self.known.update(whole)
+        short = [piece for piece, content in new.items() if len(content) < LONG and piece not in whole]
+        self.known.update(zip(short, self.transducer.encode_short([new[piece] for piece in short])))
+        long = new.keys() - whole.keys() - set(short)
+        self.known.update((piece, self.transducer.encode_long(new[piece])) for piece in long)
+        encoded = [b"".join(map(self.known.__getitem__, text)) for text in texts]
+        for piece in long:
+            del self.known[piece]
+        return encoded
 
 
 @lru_cache(maxsize=2)
@@ -270,14 +293,14 @@ def decode_stream(ids: np.ndarray, tokens: Vocabulary, block: int = 1 << 16) ->
 
 
 def _mapped(df: DataFrame, column: str, result: str, kind: DataType, convert) -> DataFrame:
-    """``df`` with ``result`` made from ``column``, a few megabytes of rows at a time."""
+    """``df`` with ``result`` made from ``column``, about a megabyte of rows at a time."""
     others = [c for c in df.columns if c != result]
     schema = StructType([df.schema[c] for c in others]).add(result, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:
             for batch in batches:
-                step = max(1, batch.num_rows * (4 << 20) // max(batch.column(column).nbytes, 1))
+                step = max(1, batch.num_rows * (1 << 20) // max(batch.column(column).nbytes, 1))
                 for first in range(0, batch.num_rows, step):
                     part = batch.slice(first, step)
                     yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), convert(part.column(column))], names=[*others, result])
@@ -302,7 +325,7 @@ def encode_texts(df: DataFrame, rank_file: str, text_column: str = "text", token
 
     def convert(texts: pa.Array) -> pa.Array:
         pieces = _encoder(content.value)
-        encoded = [b"".join(map(pieces.__getitem__, split.findall(text or ""))) for text in texts.to_pylist()]
+        encoded = pieces.encode([split.findall(text or "") for text in texts.to_pylist()])
         ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), dtype="<i4"))
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 from math import comb
 
 import numpy as np
@@ -29,6 +30,31 @@ def test_tokens_equal_those_of_the_library_and_decode_to_the_text(spark):
     assert all(found[i].tokens == library.encode_ordinary(t or "") and found[i].again == (t or "") for i, t in enumerate(texts))
 
 
+def test_new_pieces_are_encoded_side_by_side():
+    with open(rank_file(), "rb") as file:
+        ranks = byte_bpe.parse_ranks(file.read())
+    rng = random.Random(4)
+    pieces = ["".join(rng.choices("aeinorstß漢", k=rng.randint(1, 12))) for _ in range(3000)]
+    encoder = byte_bpe.Pieces(byte_bpe.Transducer(ranks))
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(frame) if event == "call" else None)
+    try:
+        found = encoder.encode([[piece] for piece in pieces])
+    finally:
+        sys.setprofile(None)
+    library = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in found] == [library.encode_ordinary(piece) for piece in pieces]
+    assert len(calls) < len(pieces)
+
+
+def test_a_token_without_merges_is_only_a_whole_piece():
+    ranks = {bytes([b]): b for b in range(256)} | {b"abc": 256, b"cd": 257}
+    encoder = byte_bpe.Pieces(byte_bpe.Transducer(ranks))
+    library = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    for piece in ("abc", "abcd", "xabc", "abc" * 200):
+        assert np.frombuffer(encoder.encode([[piece]])[0], "<i4").tolist() == library.encode_ordinary(piece)
+
+
 def test_a_worker_keeps_no_encoder_after_its_task(spark):
     def kept(batches):
         for batch in batches:
